@@ -10,11 +10,14 @@ the session's ``spark.checkpoint.dir`` and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.operators.components import component_groups
 from skyledger.operators.normalize import flatten
-from skyledger.plans import reports
+from skyledger.plans import analytics, history, integrity, merges, pipeline, reports, sequences
 from skyledger.plans import star as starplan
 from skyledger.sources import raw as rawsrc
+from skyledger.session import new_work_dir
 from skyledger.sources.feeds import read_table
 
 
@@ -126,3 +129,158 @@ def payload_mass_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphaned_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.orphaned_references(_star(spark, data_dir))
+
+
+# --- merges ---------------------------------------------------------------
+
+def update_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older launch table with ids also in the newer batch overwritten, nothing added."""
+    return merges.update_matched(spark, data_dir)
+
+
+def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older launch table plus the newer batch's launches it lacks."""
+    return merges.insert_missing(spark, data_dir)
+
+
+def upsert_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newer batch merged into the older launch table: update matched, insert new."""
+    return merges.upsert_launches(spark, data_dir)
+
+
+# --- integrity and deliveries -----------------------------------------------
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids delivered by one fetch with conflicting contents, or null ids."""
+    return integrity.check_primary_key(spark, data_dir)
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact references that match no row of their dimension."""
+    return integrity.check_foreign_keys(_star(spark, data_dir))
+
+
+def reconcile_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared record counts of each fetch against the distinct ids that landed."""
+    return integrity.reconcile_fetches(spark, data_dir)
+
+
+def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches whose data reached the lake more than a day after being fetched."""
+    return integrity.late_landings(spark, data_dir)
+
+
+# --- further reports over the star ------------------------------------------
+
+def success_rate_by_rocket_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.success_rate_by_rocket_year(_star(spark, data_dir))
+
+
+def launchpad_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.launchpad_monthly_activity(_star(spark, data_dir))
+
+
+def payload_mass_by_orbit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.payload_mass_by_orbit(_star(spark, data_dir))
+
+
+def customer_launch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_launch_counts(_star(spark, data_dir))
+
+
+def rocket_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rocket_rate_drift(_star(spark, data_dir))
+
+
+def launchpad_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.launchpad_count_drift(_star(spark, data_dir))
+
+
+def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.unused_dimension_rows(_star(spark, data_dir))
+
+
+def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.year_over_year_growth(_star(spark, data_dir))
+
+
+def region_orbit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.region_orbit_matrix(_star(spark, data_dir))
+
+
+def duplicate_launch_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duplicate_launch_names(_star(spark, data_dir))
+
+
+def approx_distinct_customers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers_per_year(_star(spark, data_dir))
+
+
+def approx_payload_mass_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_payload_mass_quantiles(_star(spark, data_dir))
+
+
+def first_flight_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.first_flight_check(_star(spark, data_dir))
+
+
+def pad_launch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.pad_launch_gaps(_star(spark, data_dir))
+
+
+def rolling_rocket_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.rolling_rocket_success(_star(spark, data_dir))
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.failure_streaks(_star(spark, data_dir))
+
+
+# --- delivery history ---------------------------------------------------------
+
+def launch_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.launch_change_log(spark, data_dir)
+
+
+def launch_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.launch_history(spark, data_dir)
+
+
+def upcoming_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.upcoming_launches(spark, data_dir, _star(spark, data_dir))
+
+
+def payload_launch_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.payload_launch_mismatch(spark, data_dir)
+
+
+def shared_payload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches linked, directly or through others, by a shared payload id."""
+    latest = history.latest_launch_records(spark, data_dir, ("payloads",))
+    edges = latest.select(F.col("id").alias("launch_id"),
+                          F.explode_outer("payloads").alias("payload"))
+    return component_groups(edges, "launch_id", "payload")
+
+
+# --- ingest and report runs -------------------------------------------------
+
+def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed fetch into a star under the session's checkpoint folder."""
+    return pipeline.load_star(spark, data_dir, new_work_dir(spark, "star"))
+
+
+def _loaded_run(spark: SparkSession, data_dir: str) -> pipeline.ReportRun:
+    root = new_work_dir(spark, "star")
+    pipeline.load_star(spark, data_dir, root)
+    return pipeline.run_reports(spark, pipeline.stored_star(spark, root))
+
+
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, run the ten catalog reports, and report each one's state."""
+    return _loaded_run(spark, data_dir).status
+
+
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, run the catalog and write every non-empty result as its own dataset."""
+    run = _loaded_run(spark, data_dir)
+    return pipeline.export_reports(spark, run, new_work_dir(spark, "exports"))
