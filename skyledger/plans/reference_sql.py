@@ -2,9 +2,10 @@
 
 Each ``<name>.sql`` file beside the plan modules restates one job in DuckDB
 SQL over the landing tables registered as views under their own names. The
-tests run both and compare. Files that start with the line
-``-- over the star`` are appended to the star definition in
-``star_tables.sql`` and may use its CTEs.
+tests run both and compare. A file whose first line is ``-- over the star``
+is appended to the star definition in ``star_tables.sql`` and may use its
+CTEs; one whose first line is ``-- after <helper>`` is appended to the CTEs
+of ``<helper>.sql``.
 """
 
 from __future__ import annotations
@@ -12,21 +13,30 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
+HELPERS = {"star_tables", "merge_split", "launch_records_extended"}
 STAR_MARKER = "-- over the star"
+AFTER_MARKER = "-- after "
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != "star_tables")
+    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in HELPERS)
+
+
+def _without_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
 
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for job ``name``."""
     text = (HERE / f"{name}.sql").read_text()
     lines = text.splitlines()
-    if lines and lines[0].strip() == STAR_MARKER:
-        body = "\n".join(lines[1:]).lstrip()
-        star = (HERE / "star_tables.sql").read_text()
-        star = "\n".join(line for line in star.splitlines() if not line.startswith("--"))
-        joiner = "\n" if not body.startswith(",") else ""
-        return star.rstrip() + joiner + "\n" + body
-    return text
+    first = lines[0].strip() if lines else ""
+    if first == STAR_MARKER:
+        helper = "star_tables"
+    elif first.startswith(AFTER_MARKER):
+        helper = first[len(AFTER_MARKER):].strip()
+    else:
+        return text
+    body = "\n".join(lines[1:]).lstrip()
+    prefix = _without_comments(reference_sql(helper)).rstrip()
+    return prefix + "\n" + body

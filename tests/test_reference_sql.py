@@ -1,25 +1,21 @@
-"""Star tables and catalog reports agree with their DuckDB reference SQL."""
+"""Jobs agree with their DuckDB reference SQL on the landing folders."""
 
 from __future__ import annotations
 
 import pytest
 
 from skyledger import jobs
-from skyledger.plans.reference_sql import reference_sql
+from skyledger.plans.reference_sql import available, reference_sql
 from tests.support import assert_matches_sql
 
 ORDERED = {"launches_per_year", "top_rockets", "payload_mass_by_rocket",
            "launchpad_reliability", "monthly_trend", "recent_failures",
            "heaviest_payloads", "payload_mass_by_year"}
 
-STAR_AND_REPORTS = ["star_fact_launch", "star_dim_rocket", "star_dim_payload",
-                    "star_dim_launchpad", "launches_per_year", "top_rockets",
-                    "payload_mass_by_rocket", "orbit_mix", "launchpad_reliability",
-                    "monthly_trend", "recent_failures", "heaviest_payloads",
-                    "payload_mass_by_year", "orphaned_references"]
+NAMES = available()
 
 
-@pytest.mark.parametrize("name", STAR_AND_REPORTS)
+@pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
