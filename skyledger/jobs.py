@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.components import component_groups
 from skyledger.operators.normalize import flatten
-from skyledger.plans import analytics, history, integrity, merges, pipeline, reports, sequences
+from skyledger.plans import (analytics, history, integrity, merges, pipeline, reports, sequences,
+                             trends)
 from skyledger.plans import star as starplan
 from skyledger.sources import raw as rawsrc
 from skyledger.session import new_work_dir
 from skyledger.sources.feeds import read_table
+from skyledger.streaming import launches as launches_stream
 
 
 def _star(spark: SparkSession, data_dir: str) -> starplan.Star:
@@ -284,3 +286,66 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, run the catalog and write every non-empty result as its own dataset."""
     run = _loaded_run(spark, data_dir)
     return pipeline.export_reports(spark, run, new_work_dir(spark, "exports"))
+
+
+# --- uses of the monthly trend ------------------------------------------------
+
+def monthly_launch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches per month for the next twelve months, with a 95% band."""
+    return trends.monthly_launch_forecast(_star(spark, data_dir))
+
+
+def monthly_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month with its expected counts, z-scores and an anomaly flag."""
+    return trends.monthly_anomaly_flags(_star(spark, data_dir))
+
+
+def launch_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success probability for every launch from a model trained on known outcomes."""
+    return trends.launch_outcome_model(_star(spark, data_dir))
+
+
+# --- streams ----------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, purpose: str) -> launches_stream.StreamPaths:
+    return launches_stream.StreamPaths(new_work_dir(spark, purpose))
+
+
+def stream_launch_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-values launch table kept current from the launch feed read as a stream."""
+    paths = _stream_paths(spark, "stream-upserts")
+    launches_stream.run_launch_upserts(
+        launches_stream.landing_stream(spark, data_dir, "launch_feed"), paths)
+    return launches_stream.read_latest_launches(spark, paths)
+
+
+def stream_launches_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly launch report maintained from the launch feed read as a stream."""
+    paths = _stream_paths(spark, "stream-years")
+    launches_stream.run_launches_per_year(
+        launches_stream.landing_stream(spark, data_dir, "launch_feed"), paths)
+    return launches_stream.read_launches_per_year(spark, paths)
+
+
+def stream_landing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, launches and late rows per fetch day, from the launch feed as a stream."""
+    paths = _stream_paths(spark, "stream-volume")
+    launches_stream.run_landing_volume(
+        launches_stream.landing_stream(spark, data_dir, "launch_feed"), paths)
+    return launches_stream.read_landing_volume(spark, paths)
+
+
+def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per launch on its first delivery marked as failed."""
+    paths = _stream_paths(spark, "stream-alerts")
+    launches_stream.run_failure_alerts(
+        launches_stream.landing_stream(spark, data_dir, "launch_feed"), paths)
+    return launches_stream.read_failure_alerts(spark, paths)
+
+
+def stream_raw_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launch records parsed from raw pages as they land; bad pages set aside."""
+    paths = _stream_paths(spark, "stream-raw")
+    launches_stream.run_raw_response_parse(
+        launches_stream.landing_stream(spark, data_dir, "raw_responses"), paths)
+    return launches_stream.read_parsed_responses(spark, paths)
