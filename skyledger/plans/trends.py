@@ -85,44 +85,48 @@ def monthly_launch_forecast(star: Star, horizon: int = 12, history_months: int =
         F.greatest(point + band, F.lit(0.0)).alias("UpperLaunches"))
 
 
-def monthly_anomaly_flags(star: Star, window: int = 12, threshold: float = 3.0,
+def monthly_anomaly_flags(star: Star, window: int = 12, threshold: float = 3.5,
                           min_history: int = 6) -> DataFrame:
     """Months whose launch or success count departs from the preceding months.
 
-    Each month is compared with the mean of the ``window`` months before it;
-    the scale is their standard deviation, floored by the Poisson spread
-    ``sqrt(mean)`` and by 1, so quiet stretches do not flag every change.
-    A month is flagged when either count is more than ``threshold`` scales
-    away, once at least ``min_history`` earlier months exist. The lookback
-    is an equi-join on month index with ``window`` offsets per month, so no
-    step gathers the series into one task.
+    Each month is compared with the median of the ``window`` months before
+    it, on the scale of their median absolute deviation (times 1.4826, the
+    normal-consistent factor), floored by the Poisson spread ``sqrt(median)``
+    and by 1. Median and MAD are robust: one earlier spike does not hide the
+    next anomaly. A month is flagged when either count is more than
+    ``threshold`` scales away, once at least ``min_history`` earlier months
+    exist. The lookback is an equi-join on month index with ``window``
+    offsets per month, so no step gathers the series into one task.
     """
     series = monthly_series(star)
     lookback = series.select(
         F.col("idx").alias("target"),
         F.explode(F.sequence(F.lit(1), F.lit(window))).alias("k"))
-    history = (lookback.join(series.select(F.col("idx").alias("src"), "TotalLaunches", "Successes"),
-                             F.col("src") == F.col("target") - F.col("k"))
-               .groupBy("target")
-               .agg(F.count(F.lit(1)).alias("History"),
-                    F.avg("TotalLaunches").alias("ExpectedLaunches"),
-                    F.stddev_samp("TotalLaunches").alias("_sl"),
-                    F.avg("Successes").alias("ExpectedSuccesses"),
-                    F.stddev_samp("Successes").alias("_ss")))
-    joined = series.join(history, series["idx"] == history["target"], "left")
-
-    def z(actual: str, expected: str, spread: str) -> F.Column:
-        scale = F.greatest(F.coalesce(F.col(spread), F.lit(0.0)), F.sqrt(F.col(expected)), F.lit(1.0))
+    history = lookback.join(
+        series.select(F.col("idx").alias("src"), F.col("TotalLaunches").alias("hl"),
+                      F.col("Successes").alias("hs")),
+        F.col("src") == F.col("target") - F.col("k"))
+    centre = history.groupBy("target").agg(F.count(F.lit(1)).alias("History"),
+                                           F.median("hl").alias("ExpectedLaunches"),
+                                           F.median("hs").alias("ExpectedSuccesses"))
+    spread = (history.join(centre, on="target")
+              .groupBy("target")
+              .agg(F.median(F.abs(F.col("hl") - F.col("ExpectedLaunches"))).alias("_ml"),
+                   F.median(F.abs(F.col("hs") - F.col("ExpectedSuccesses"))).alias("_ms")))
+    stats = centre.join(spread, on="target")
+    joined = series.join(stats, series["idx"] == stats["target"], "left")
+
+    def z(actual: str, expected: str, mad: str) -> F.Column:
+        scale = F.greatest(F.lit(1.4826) * F.col(mad), F.sqrt(F.col(expected)), F.lit(1.0))
         return (F.col(actual) - F.col(expected)) / scale
 
     enough = F.coalesce(F.col("History") >= min_history, F.lit(False))
-    lz = F.when(enough, z("TotalLaunches", "ExpectedLaunches", "_sl"))
-    sz = F.when(enough, z("Successes", "ExpectedSuccesses", "_ss"))
-    out = joined.select("idx", "YearMonth", "TotalLaunches", "Successes",
-                        F.when(enough, F.col("ExpectedLaunches")).alias("ExpectedLaunches"),
-                        lz.alias("LaunchesZ"),
-                        F.when(enough, F.col("ExpectedSuccesses")).alias("ExpectedSuccesses"),
-                        sz.alias("SuccessesZ"))
+    out = joined.select(
+        "idx", "YearMonth", "TotalLaunches", "Successes",
+        F.when(enough, F.col("ExpectedLaunches")).alias("ExpectedLaunches"),
+        F.when(enough, z("TotalLaunches", "ExpectedLaunches", "_ml")).alias("LaunchesZ"),
+        F.when(enough, F.col("ExpectedSuccesses")).alias("ExpectedSuccesses"),
+        F.when(enough, z("Successes", "ExpectedSuccesses", "_ms")).alias("SuccessesZ"))
     flag = F.coalesce((F.abs("LaunchesZ") > threshold) | (F.abs("SuccessesZ") > threshold),
                       F.lit(False))
     return out.withColumn("Anomaly", flag).orderBy("idx").drop("idx")
