@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.quality import fingerprint
+
 MATCH = "_batch_matched"
 
 
@@ -34,8 +36,7 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     Columns: the key and ``versions`` (distinct rows for it). Exact repeats of
     a row are one version and are not violations.
     """
-    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-    versions = (df.select(F.col(key), fingerprint.alias("_fp"))
+    versions = (df.select(F.col(key), fingerprint(df.columns).alias("_fp"))
                 .groupBy(key).agg(F.count_distinct("_fp").alias("versions")))
     return versions.where(F.col(key).isNull() | (F.col("versions") > 1))
 

@@ -84,17 +84,22 @@ def load_star(spark: SparkSession, landing_dir: str, root: str, sample: int = 20
         combined = stored.unionByName(fresh.select(*columns, *model.VERSION_COLUMNS))
         latest = latest_per_key(combined, ["id"], model.VERSION_COLUMNS,
                                 [c for c in columns if c != "id"])
-        # Materialize once: the key checks and the write both read it.
-        new_tables[table] = latest.checkpoint(eager=True)
+        # Computed once: the key check and the write both read it. The plan is
+        # deterministic, so partitions lost with an executor recompute identically.
+        new_tables[table] = latest.persist()
 
     dims = {column: new_tables[table] for column, table in model.FACT_REFERENCES.items()}
     dangling = dangling_references(new_tables["FactLaunch"], "id", dims).limit(sample).collect()
     if dangling:
+        for df in new_tables.values():
+            df.unpersist()
         raise LoadRefused("fact references match no dimension row: "
                           + _describe(dangling, ["id", "ref_column", "ref_value"]))
 
     fetches = reduce(DataFrame.unionByName, new_fetches).distinct()
     if fetches.isEmpty() and snapshots:
+        for df in new_tables.values():
+            df.unpersist()
         return _counts(spark, root)
 
     published = {}
@@ -109,6 +114,8 @@ def load_star(spark: SparkSession, landing_dir: str, root: str, sample: int = 20
     warehouse.write_ledger(ledger, root, snapshot)
     published[warehouse.LEDGER] = snapshot
     warehouse.commit(spark, root, published)
+    for df in new_tables.values():
+        df.unpersist()
     return _counts(spark, root)
 
 
@@ -141,7 +148,7 @@ ORDERED_REPORTS = {"launches_per_year", "top_rockets", "payload_mass_by_rocket",
 def run_reports(spark: SparkSession, star: starplan.Star) -> ReportRun:
     """Run every catalog report in order, recording failures and going on.
 
-    Each result is materialized once (checkpointed) so its count and any
+    Each result is computed once and kept (persisted) so its count and any
     later export read the same rows. Only non-empty results are kept.
     """
     rows = []
@@ -153,7 +160,7 @@ def run_reports(spark: SparkSession, star: starplan.Star) -> ReportRun:
                 # Ordered results are bounded (years, months, rockets, pads, top-k);
                 # one partition keeps their row order through storage.
                 result = result.coalesce(1)
-            result = result.checkpoint(eager=True)
+            result = result.persist()
             count = result.count()
         except Exception as exc:  # a failing report must not stop the rest
             rows.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:500]))

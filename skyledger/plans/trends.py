@@ -57,6 +57,8 @@ def monthly_launch_forecast(star: Star, horizon: int = 12, history_months: int =
     series = monthly_series(star)
     if last_month is not None:
         series = series.where(F.col("YearMonth") <= last_month)
+    # One row per calendar month; kept in memory while the fit reads it.
+    series = series.persist()
     # The fit reduces to a handful of scalars (end month, intercept, slope,
     # residual spread); they are fetched as literals rather than joined.
     end = series.agg(F.max("idx")).first()[0]
@@ -172,7 +174,8 @@ def launch_outcome_model(star: Star, holdout_share: int = 5, reg: float = 0.05)
     split = (F.when(F.col("label").isNull(), F.lit("unknown"))
              .when(F.pmod(F.xxhash64("id"), F.lit(holdout_share)) == 0, F.lit("holdout"))
              .otherwise(F.lit("train")))
-    feats = feats.withColumn("Split", split)
+    # Fitting the indexers and the model reads the features several times.
+    feats = feats.withColumn("Split", split).persist()
 
     cats = ["rocket_key", "pad_key", "orbit_key"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]

@@ -9,9 +9,9 @@ after the last committed micro-batch without losing or doubling rows.
 * latest launches: a keyed aggregation keeps the newest version per id (a
   late, older delivery never wins) and each micro-batch upserts the changed
   ids into the latest-values table;
-* yearly report: a keyed stateful operator per launch id withdraws the old
-  contribution of a replaced record and adds the new one, so the report is
-  a running sum of deltas;
+* yearly report: the newest version per id is kept in the state store;
+  each micro-batch withdraws the old contribution of every replaced record
+  and adds the new one to the running per-year counts;
 * landing volume: per (fetch day, id) row counts in the state store, late
   rows counted in the day they were fetched;
 * failure alerts: one alert per id, on its first failed delivery;
@@ -101,56 +101,53 @@ def read_latest_launches(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # --- yearly report with withdrawals -------------------------------------------
 
-DELTA_SCHEMA = "Year string, launches long, successes long"
-YEAR_STATE = "version_us long, fetch_id long, year string, success long"
+CONTRIBUTION_DDL = "id string, fetched_at timestamp, fetch_id bigint, Year string, success int"
+YEAR_COUNTS_DDL = "Year string, TotalLaunches bigint, Successes bigint"
 
 
-def _year_deltas(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Withdraw a launch's old contribution and add its new one when it is replaced."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values(["version_us", "fetch_id"]).iloc[-1]
-    version = (int(newest["version_us"]), int(newest["fetch_id"]))
-    year = None if pd.isna(newest["year"]) else str(newest["year"])
-    success = int(bool(newest["success"]))
-    out = []
-    if state.exists:
-        old_us, old_fetch, old_year, old_success = state.get
-        if version <= (old_us, old_fetch):
-            return
-        out.append((old_year, -1, -int(old_success)))
-    out.append((year, 1, success))
-    state.update((version[0], version[1], year, success))
-    yield pd.DataFrame(out, columns=["Year", "launches", "successes"])
+def _year_counts(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.groupBy("Year").agg(
+        (F.count(F.lit(1)) * sign).cast("bigint").alias("TotalLaunches"),
+        (F.count_if(F.col("success") == 1) * sign).cast("bigint").alias("Successes"))
 
 
 def run_launches_per_year(launch_stream: DataFrame, paths: StreamPaths) -> None:
-    """Maintain the yearly launch report as a log of per-year deltas."""
+    """Maintain the yearly launch report while launch records keep changing.
+
+    A keyed aggregation in the state store keeps each id's newest version
+    (a late, older delivery never wins) and emits the ids it changed. Each
+    micro-batch then withdraws those ids' previous contributions, read from
+    the compact per-id contribution table, adds the new ones, and commits the
+    next snapshot of both tables. Everything stays in the JVM.
+    """
     rows = launch_stream.select(
-        "id", F.unix_micros("fetched_at").alias("version_us"), "fetch_id",
-        date_prefix("date_utc", 4).alias("year"),
-        F.coalesce(F.col("success"), F.lit(False)).alias("success"))
-    ship_package(launch_stream.sparkSession)
-    deltas = rows.groupBy("id").applyInPandasWithState(
-        _year_deltas, DELTA_SCHEMA, YEAR_STATE, "append", GroupStateTimeout.NoTimeout)
-    log = EpochLog(paths.output("year_deltas"), DELTA_SCHEMA)
+        "id", "fetched_at", "fetch_id", date_prefix("date_utc", 4).alias("Year"),
+        F.col("success").cast("int").alias("success"))
+    newest = latest_per_key(rows, ["id"], model.VERSION_COLUMNS, ["Year", "success"])
+    contributions = SnapshotTable(paths.output("contributions"), CONTRIBUTION_DDL)
+    counts = SnapshotTable(paths.output("year_counts"), YEAR_COUNTS_DDL)
 
-    def write_deltas(batch: DataFrame, epoch: int) -> None:
-        summed = batch.groupBy("Year").agg(F.sum("launches").alias("launches"),
-                                           F.sum("successes").alias("successes"))
-        log.write(summed, epoch)
+    def apply_batch(changed: DataFrame, epoch: int) -> None:
+        spark = changed.sparkSession
+        changed = changed.select("id", "fetched_at", "fetch_id", "Year", "success").persist()
+        before = contributions.read(spark, before=epoch)
+        withdrawn = before.join(changed.select("id"), on="id", how="left_semi")
+        delta = _year_counts(changed, 1).unionByName(_year_counts(withdrawn, -1))
+        totals = (counts.read(spark, before=epoch).unionByName(delta)
+                  .groupBy("Year").agg(F.sum("TotalLaunches").cast("bigint").alias("TotalLaunches"),
+                                       F.sum("Successes").cast("bigint").alias("Successes")))
+        counts.write(totals.coalesce(1), epoch)
+        contributions.write(merge.upsert(before, changed, "id"), epoch)
+        changed.unpersist()
 
-    _run(deltas.writeStream.outputMode("append").foreachBatch(write_deltas), paths)
+    _run(newest.writeStream.outputMode("update").foreachBatch(apply_batch), paths)
 
 
 def read_launches_per_year(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    log = EpochLog(paths.output("year_deltas"), DELTA_SCHEMA).read(spark)
-    totals = (log.groupBy("Year")
-              .agg(F.sum("launches").cast("bigint").alias("TotalLaunches"),
-                   F.sum("successes").cast("bigint").alias("Successes"))
-              .where(F.col("TotalLaunches") > 0))
-    return totals.select("Year", "TotalLaunches", "Successes",
-                         pct_half_up("Successes", "TotalLaunches").alias("SuccessRatePct"))
+    totals = SnapshotTable(paths.output("year_counts"), YEAR_COUNTS_DDL).read(spark)
+    return (totals.where(F.col("TotalLaunches") > 0)
+            .select("Year", "TotalLaunches", "Successes",
+                    pct_half_up("Successes", "TotalLaunches").alias("SuccessRatePct")))
 
 
 # --- landing volume per fetch day -------------------------------------------
