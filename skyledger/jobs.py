@@ -349,3 +349,15 @@ def stream_raw_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     launches_stream.run_raw_response_parse(
         launches_stream.landing_stream(spark, data_dir, "raw_responses"), paths)
     return launches_stream.read_parsed_responses(spark, paths)
+
+
+# --- further jobs of our own ------------------------------------------------
+
+def fetch_page_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw pages that needed retries or landed twice, and whether they recovered."""
+    return integrity.fetch_page_retries(spark, data_dir)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of first customers flying again within a year, per first-launch cohort."""
+    return analytics.customer_retention(_star(spark, data_dir))

@@ -210,3 +210,31 @@ def pad_launch_gaps(star: Star) -> DataFrame:
                  F.max("gap").cast("bigint").alias("MaxGapDays"),
                  round2(F.avg("gap")).alias("AvgGapDays"))
             .where(F.col("LaunchDays") >= 2))
+
+
+def customer_retention(star: Star, within_days: int = 365) -> DataFrame:
+    """Per cohort (year of a customer's first launch): customers, and how many
+    fly again within ``within_days`` of their first launch.
+
+    Customers are the first customers of first payloads, compared exactly.
+    Only launches whose date text starts with a valid calendar date count.
+    After distinct (customer, day) pairs a customer has at most one row per
+    calendar day, so the per-customer window is bounded by the calendar.
+    """
+    text = date_prefix("date_utc", 10)
+    day = F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
+    dated = (star.fact.where(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+             .select("payload_id", day.alias("day")).where(F.col("day").isNotNull()))
+    payloads = prefixed(star.payloads.where(F.col("customer").isNotNull()), "p", ["id", "customer"])
+    days = (join_dimension(dated, payloads, "payload_id", "p_id")
+            .select(F.col("p_customer").alias("customer"), "day").distinct())
+    w = Window.partitionBy("customer").orderBy("day")
+    firsts = (days.withColumn("n", F.row_number().over(w))
+              .withColumn("next_day", F.lead("day").over(w))
+              .where(F.col("n") == 1))
+    returned = F.coalesce(F.datediff("next_day", "day") <= within_days, F.lit(False))
+    cohorts = (firsts.groupBy(F.year("day").cast("string").alias("Cohort"))
+               .agg(F.count(F.lit(1)).alias("Customers"),
+                    F.count_if(returned).alias("Returning")))
+    return cohorts.select("Cohort", "Customers", "Returning",
+                          pct_half_up("Returning", "Customers").alias("RetentionPct"))

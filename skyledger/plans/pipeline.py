@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from skyledger import model
 from skyledger.operators.latest import latest_per_key
-from skyledger.operators.quality import conflicting_keys, dangling_references
+from skyledger.operators.quality import dangling_references, row_counts
 from skyledger.plans import integrity, star as starplan, warehouse
 from skyledger.plans.reports import CATALOG
 
@@ -66,18 +66,28 @@ def load_star(spark: SparkSession, landing_dir: str, root: str, sample: int = 20
     versions = integrity.delivered_versions(spark, landing_dir)
     fresh_versions = versions.join(merged.select("collection", "fetch_id"),
                                    on=["collection", "fetch_id"], how="left_anti")
-    bad_keys = conflicting_keys(fresh_versions, ["collection", "fetch_id"], "id", "version")
+    # One pass over every new delivery: versions per (collection, fetch, id).
+    # It yields both the key check and the list of fetches this load merges.
+    per_key = (fresh_versions.groupBy("collection", "fetch_id", "id")
+               .agg(F.count_distinct("version").alias("records"))
+               .persist())
+    bad_keys = per_key.where(F.col("id").isNull() | (F.col("records") > 1))
     found = bad_keys.limit(sample).collect()
     if found:
+        per_key.unpersist()
         raise LoadRefused("fetches deliver null or conflicting ids: "
                           + _describe(found, ["collection", "fetch_id", "id", "records"]))
+    fetches = per_key.select("collection", "fetch_id").distinct().persist()
+    if snapshots and fetches.isEmpty():
+        # Every landed fetch is already merged: the committed star is current.
+        per_key.unpersist()
+        fetches.unpersist()
+        return _counts(spark, root)
 
     new_tables: dict[str, DataFrame] = {}
-    new_fetches = []
     for table, collection in model.STAR_SOURCES.items():
         columns = model.names(model.STAR_TABLES[table])
         fresh = _new_fetches(DELIVERIES[table](spark, landing_dir), merged, collection)
-        new_fetches.append(fresh.select(F.lit(collection).alias("collection"), "fetch_id"))
         stored = (warehouse.read_stored(spark, root, table, snapshots)
                   .withColumnRenamed("_fetched_at", "fetched_at")
                   .withColumnRenamed("_fetch_id", "fetch_id"))
@@ -91,17 +101,11 @@ def load_star(spark: SparkSession, landing_dir: str, root: str, sample: int = 20
     dims = {column: new_tables[table] for column, table in model.FACT_REFERENCES.items()}
     dangling = dangling_references(new_tables["FactLaunch"], "id", dims).limit(sample).collect()
     if dangling:
-        for df in new_tables.values():
+        for df in [*new_tables.values(), per_key, fetches]:
             df.unpersist()
         raise LoadRefused("fact references match no dimension row: "
                           + _describe(dangling, ["id", "ref_column", "ref_value"]))
 
-    fetches = reduce(DataFrame.unionByName, new_fetches).distinct()
-    if fetches.isEmpty() and snapshots:
-        for df in new_tables.values():
-            df.unpersist()
-        return _counts(spark, root)
-
     published = {}
     for table in model.STAR_SOURCES:  # dimensions first, then the fact
         columns = model.names(model.STAR_TABLES[table])
@@ -114,17 +118,14 @@ def load_star(spark: SparkSession, landing_dir: str, root: str, sample: int = 20
     warehouse.write_ledger(ledger, root, snapshot)
     published[warehouse.LEDGER] = snapshot
     warehouse.commit(spark, root, published)
-    for df in new_tables.values():
+    for df in [*new_tables.values(), per_key, fetches]:
         df.unpersist()
     return _counts(spark, root)
 
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:
-    parts = [warehouse.read_table(spark, root, t)
-             .agg(F.count_distinct("id").alias("row_count"))
-             .select(F.lit(t).alias("table_name"), "row_count")
-             for t in model.STAR_SOURCES]
-    return reduce(DataFrame.unionByName, parts)
+    """Row count (distinct ids) of each committed star table, in load order."""
+    return row_counts({t: warehouse.read_table(spark, root, t) for t in model.STAR_SOURCES})
 
 
 def stored_star(spark: SparkSession, root: str) -> starplan.Star:

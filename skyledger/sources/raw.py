@@ -90,9 +90,24 @@ READERS = {
 }
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over the cluster when the scan yields fewer splits than cores.
+
+    Parsing JSON costs far more than moving the page text, so a small landing
+    (one file, one split) is redistributed round-robin before parsing. Large
+    landings already arrive in many splits and are left as they are.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parsed_pages(raw: DataFrame) -> DataFrame:
     """Every response with its body parsed (``doc`` is null when malformed)."""
-    return raw.withColumn("doc", F.try_parse_json("body"))
+    return spread(raw).withColumn("doc", F.try_parse_json("body"))
 
 
 def usable_pages(raw: DataFrame, endpoint: str | None = None) -> DataFrame:
