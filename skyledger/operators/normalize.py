@@ -29,10 +29,3 @@ def flatten(df: DataFrame, sep: str = "_") -> DataFrame:
     """
     return df.select(*_flat_columns(df.schema, [], sep))
 
-
-def select_required(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Keep a fixed field list, failing when a field is absent."""
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise KeyError(f"required fields absent from every record: {missing}")
-    return df.select(*columns)

@@ -66,17 +66,22 @@ def load_star(spark: SparkSession, landing_dir: str, root: str, sample: int = 20
     versions = integrity.delivered_versions(spark, landing_dir)
     fresh_versions = versions.join(merged.select("collection", "fetch_id"),
                                    on=["collection", "fetch_id"], how="left_anti")
-    # One pass over every new delivery: versions per (collection, fetch, id).
-    # It yields both the key check and the list of fetches this load merges.
-    per_key = (fresh_versions.groupBy("collection", "fetch_id", "id")
-               .agg(F.count_distinct("version").alias("records"))
+    # One pass over every new delivery, grouped per (collection, fetch, id).
+    # A key has two versions exactly when its smallest and largest digest
+    # differ, which a plain hash aggregate answers; it also yields the list of
+    # fetches this load merges.
+    per_key = (fresh_versions
+               .groupBy("collection", "fetch_id", "id")
+               .agg(F.min("version.h64").alias("_lo64"), F.max("version.h64").alias("_hi64"),
+                    F.min("version.h32").alias("_lo32"), F.max("version.h32").alias("_hi32"))
                .persist())
-    bad_keys = per_key.where(F.col("id").isNull() | (F.col("records") > 1))
-    found = bad_keys.limit(sample).collect()
+    conflicting = per_key.where(F.col("id").isNull() | (F.col("_lo64") != F.col("_hi64"))
+                                | (F.col("_lo32") != F.col("_hi32")))
+    found = conflicting.select("collection", "fetch_id", "id").limit(sample).collect()
     if found:
         per_key.unpersist()
         raise LoadRefused("fetches deliver null or conflicting ids: "
-                          + _describe(found, ["collection", "fetch_id", "id", "records"]))
+                          + _describe(found, ["collection", "fetch_id", "id"]))
     fetches = per_key.select("collection", "fetch_id").distinct().persist()
     if snapshots and fetches.isEmpty():
         # Every landed fetch is already merged: the committed star is current.

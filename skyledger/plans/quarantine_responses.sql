@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT response_id, fetch_id, endpoint, http_status, body,
            CASE WHEN http_status <> 200 THEN 'http_status'
                 WHEN NOT json_valid(body) THEN 'malformed'
@@ -9,10 +9,10 @@ elements AS (
     SELECT response_id, fetch_id, endpoint, CAST(i AS INTEGER) AS record_index,
            json_extract(body, '$[' || i || ']') AS j
     FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i
-          FROM judged WHERE reason IS NULL)
+          FROM classified WHERE reason IS NULL)
 )
 SELECT response_id, fetch_id, endpoint, CAST(NULL AS INTEGER) AS record_index, reason
-FROM judged WHERE reason IS NOT NULL
+FROM classified WHERE reason IS NOT NULL
 UNION ALL
 SELECT response_id, fetch_id, endpoint, record_index, 'bad_record' AS reason
 FROM elements

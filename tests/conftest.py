@@ -19,7 +19,7 @@ def spark():
     # A fresh checkpoint folder per test run; tests are the place where the
     # session's shared folder is set rather than read.
     checkpoints = tempfile.mkdtemp(prefix="skyledger-tests-")
-    session = create_session("local[4]", app_name="skyledger-tests", shuffle_partitions=8,
+    session = create_session("local[8]", app_name="skyledger-tests", shuffle_partitions=8,
                              extra_conf={"spark.checkpoint.dir": checkpoints,
                                          "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
