@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,23 +71,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), "skyledger", f"{purpose}-{uuid.uuid4().hex}")
 
-
-_SHIPPED_TO: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
-
-    Jobs that run Python on executors (pandas-backed stateful operators)
-    need the package there. It is zipped once per application and shipped
-    with ``addPyFile``; Spark distributes the archive to every executor.
-    """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED_TO:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="skyledger-pyfiles-")
-    archive = shutil.make_archive(os.path.join(staging, "skyledger"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="skyledger")
-    sc.addPyFile(archive)
-    _SHIPPED_TO.add(sc.applicationId)

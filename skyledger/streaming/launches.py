@@ -14,27 +14,24 @@ after the last committed micro-batch without losing or doubling rows.
   and adds the new one to the running per-year counts;
 * landing volume: per (fetch day, id) row counts in the state store, late
   rows counted in the day they were fetched;
-* failure alerts: one alert per id, on its first failed delivery;
+* failure alerts: one alert per id, on its first failed delivery, decided
+  in the state store;
 * raw page parsing: each landed page parsed once, bad ones set aside.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skyledger import model
 from skyledger.functions.columns import MICROS_PER_HOUR, date_prefix, pct_half_up, utc_day
 from skyledger.operators import merge
 from skyledger.operators.latest import latest_per_key
 from skyledger.plans.star import FACT_COLUMNS, normalize_launches, parse_launch_responses
-from skyledger.session import ship_package
 from skyledger.sources import raw as rawsrc
 from skyledger.streaming.tables import EpochLog, SnapshotTable
 
@@ -183,28 +180,30 @@ ALERT_SCHEMA = ("id string, name string, rocket string, fetch_id long, fetched_a
                 " landed_at timestamp")
 
 
-def _first_failure(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = rows.sort_values(["landed_us", "fetched_us", "fetch_id"]).iloc[[0]]
-    state.update((True,))
-    yield first[["id", "name", "rocket", "fetch_id", "fetched_at", "landed_at"]]
-
-
 def run_failure_alerts(launch_stream: DataFrame, paths: StreamPaths) -> None:
-    """Emit one alert per launch id, on its first delivery marked as failed."""
+    """Emit one alert per launch id, on its first delivery marked as failed.
+
+    A keyed aggregation in the state store keeps, per id, its earliest failed
+    row in arrival order (smallest landed_at, fetched_at, fetch_id) and the
+    first and last micro-batch in which the id was seen failing. In a stream,
+    ``current_timestamp`` is the micro-batch's own time, fixed in the offset
+    log and restored on replay, so an id touched by this batch is new exactly
+    when its first and last batch times are equal; only those rows become
+    alerts, so no id alerts twice, also across restarts.
+    """
     failed = (launch_stream.where(F.col("success") == F.lit(False))
-              .select("id", "name", "rocket", "fetch_id", "fetched_at", "landed_at",
-                      F.unix_micros("landed_at").alias("landed_us"),
-                      F.unix_micros("fetched_at").alias("fetched_us")))
-    ship_package(launch_stream.sparkSession)
-    alerts = failed.groupBy("id").applyInPandasWithState(
-        _first_failure, ALERT_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout)
+              .withColumn("_seen", F.current_timestamp()))
+    firsts = failed.groupBy("id").agg(
+        F.min(F.struct("landed_at", "fetched_at", "fetch_id", "name", "rocket")).alias("_first"),
+        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
     log = EpochLog(paths.output("alerts"), ALERT_SCHEMA)
-    _run(alerts.writeStream.outputMode("append")
-         .foreachBatch(lambda batch, epoch: log.write(batch, epoch)), paths)
+
+    def write_new_alerts(touched: DataFrame, epoch: int) -> None:
+        new = touched.where(F.col("_first_seen") == F.col("_last_seen"))
+        log.write(new.select("id", "_first.name", "_first.rocket", "_first.fetch_id",
+                             "_first.fetched_at", "_first.landed_at"), epoch)
+
+    _run(firsts.writeStream.outputMode("update").foreachBatch(write_new_alerts), paths)
 
 
 def read_failure_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
