@@ -49,47 +49,53 @@ def _type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def read_text(record: Column, name: str) -> Column:
-    v = _field(record, f"$.{name}")
-    return F.when(_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+def _is_number(t: Column) -> Column:
+    return t.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def read_bool(record: Column, name: str) -> Column:
-    v = _field(record, f"$.{name}")
-    return F.when(_type(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+# Readers of one field's value (a VARIANT, null when the field is absent).
 
+def text_value(v: Column) -> Column:
+    return F.when(_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
-def _is_number(t: Column) -> Column:
-    return t.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+
+def bool_value(v: Column) -> Column:
+    return F.when(_type(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
 
 
-def read_double(record: Column, name: str) -> Column:
-    v = _field(record, f"$.{name}")
+def double_value(v: Column) -> Column:
     return F.when(_is_number(_type(v)), F.try_variant_get(v, "$", "double"))
 
 
-def read_int(record: Column, name: str) -> Column:
+def int_value(v: Column) -> Column:
     """An integral JSON number as a long; fractions and other types read as null."""
-    v = _field(record, f"$.{name}")
     t = _type(v)
     as_double = F.try_variant_get(v, "$", "double")
     integral = t.isin(*INTEGER_TYPES) | (_is_number(t) & (as_double == F.floor(as_double)))
     return F.when(integral, F.try_variant_get(v, "$", "bigint"))
 
 
-def read_first_text(record: Column, name: str) -> Column:
-    """First element of an array field when it is a text; null for anything else."""
-    first = _field(record, f"$.{name}[0]")
-    is_array = _type(_field(record, f"$.{name}")).startswith("ARRAY")
-    return F.when(is_array & (_type(first) == "STRING"), F.try_variant_get(first, "$", "string"))
+def first_text_value(v: Column) -> Column:
+    """First element of an array when it is a text; null for anything else."""
+    first = _field(v, "$[0]")
+    return F.when(_type(v).startswith("ARRAY") & (_type(first) == "STRING"),
+                  F.try_variant_get(first, "$", "string"))
 
 
 READERS = {
-    "text": read_text, "bool": read_bool, "int": read_int,
-    "double": read_double, "first_text": read_first_text,
+    "text": text_value, "bool": bool_value, "int": int_value,
+    "double": double_value, "first_text": first_text_value,
 }
 
 
+def read_text(record: Column, name: str) -> Column:
+    return text_value(_field(record, f"$.{name}"))
+
+
+def read_first_text(record: Column, name: str) -> Column:
+    return first_text_value(_field(record, f"$.{name}"))
+
+
 def parsed_pages(raw: DataFrame) -> DataFrame:
     """Every response with its body parsed (``doc`` is null when malformed)."""
     return raw.withColumn("doc", F.try_parse_json("body"))
@@ -130,9 +136,16 @@ def records(raw: DataFrame, endpoint: str | None = None) -> DataFrame:
 
 
 def read_fields(df: DataFrame, fields: dict[str, str], record: str = "record") -> DataFrame:
-    """Add one column per field, read strictly from the record variant."""
-    return df.withColumns({name: READERS[kind](F.col(record), name)
-                           for name, kind in fields.items()})
+    """Add one column per field, read strictly from the record variant.
+
+    The record is split once into a struct of VARIANT fields (key lookup is
+    exact and case-sensitive; an absent key reads as null), then each field
+    is read by its JSON type.
+    """
+    layout = ", ".join(f"`{name}` variant" for name in fields)
+    split = df.withColumn("_fields", F.try_variant_get(F.col(record), "$", f"struct<{layout}>"))
+    return split.withColumns({name: READERS[kind](F.col("_fields").getField(name))
+                              for name, kind in fields.items()}).drop("_fields")
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
