@@ -94,42 +94,52 @@ def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- catalog reports ------------------------------------------------------
 
 def launches_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches, successes and success rate per year of the date text, null year first."""
     return reports.launches_per_year(_star(spark, data_dir))
 
 
 def top_rockets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most flown rockets with launches, successes and success rate."""
     return reports.top_rockets(_star(spark, data_dir))
 
 
 def payload_mass_by_rocket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rocket: launches, mean and maximum mass of the first payloads carried."""
     return reports.payload_mass_by_rocket(_star(spark, data_dir))
 
 
 def orbit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches and success rate per first-payload orbit; missing orbits labelled UNKNOWN."""
     return reports.orbit_mix(_star(spark, data_dir))
 
 
 def launchpad_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success rate of every launchpad with at least five launches, best first."""
     return reports.launchpad_reliability(_star(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches and successes per month of the date text, for the trend chart."""
     return reports.monthly_trend(_star(spark, data_dir))
 
 
 def recent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten latest failed launches that have a known rocket and launchpad."""
     return reports.recent_failures(_star(spark, data_dir))
 
 
 def heaviest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten launches whose first payload is heaviest, whatever their outcome."""
     return reports.heaviest_payloads(_star(spark, data_dir))
 
 
 def payload_mass_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean first-payload mass and count of launches with a known mass, per year."""
     return reports.payload_mass_by_year(_star(spark, data_dir))
 
 
 def orphaned_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches whose rocket, payload or launchpad is null or unresolved."""
     return reports.orphaned_references(_star(spark, data_dir))
 
 
@@ -175,84 +185,104 @@ def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- further reports over the star ------------------------------------------
 
 def success_rate_by_rocket_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches, successes and success rate per rocket and launch year."""
     return analytics.success_rate_by_rocket_year(_star(spark, data_dir))
 
 
 def launchpad_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches and successes per launchpad and month."""
     return analytics.launchpad_monthly_activity(_star(spark, data_dir))
 
 
 def payload_mass_by_orbit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored orbit of the first payload: launches, known masses, mean and maximum."""
     return analytics.payload_mass_by_orbit(_star(spark, data_dir))
 
 
 def customer_launch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first customer: launches, successes, success rate and total known mass."""
     return analytics.customer_launch_counts(_star(spark, data_dir))
 
 
 def rocket_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rocket's stored success rate against the rate recomputed from its launches."""
     return analytics.rocket_rate_drift(_star(spark, data_dir))
 
 
 def launchpad_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each launchpad's stored counters against counts recomputed from its launches."""
     return analytics.launchpad_count_drift(_star(spark, data_dir))
 
 
 def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rockets, payloads and launchpads that no launch refers to."""
     return analytics.unused_dimension_rows(_star(spark, data_dir))
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches per year against the preceding year, with growth percentage."""
     return analytics.year_over_year_growth(_star(spark, data_dir))
 
 
 def region_orbit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches and successes per launch region and first-payload orbit."""
     return analytics.region_orbit_matrix(_star(spark, data_dir))
 
 
 def duplicate_launch_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mission names held by several launches, ignoring case and outer spaces."""
     return analytics.duplicate_launch_names(_star(spark, data_dir))
 
 
 def approx_distinct_customers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct first customers per launch year."""
     return analytics.approx_distinct_customers_per_year(_star(spark, data_dir))
 
 
 def approx_payload_mass_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of payload mass per orbit."""
     return analytics.approx_payload_mass_quantiles(_star(spark, data_dir))
 
 
 def first_flight_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rocket's stored first-flight date against its earliest recorded launch."""
     return analytics.first_flight_check(_star(spark, data_dir))
 
 
 def pad_launch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortest, longest and mean days between a launchpad's launch dates."""
     return analytics.pad_launch_gaps(_star(spark, data_dir))
 
 
 def rolling_rocket_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per launch, its rocket's success rate over that launch and the nine before."""
     return sequences.rolling_rocket_success(_star(spark, data_dir))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest and current runs of consecutive failed launches per rocket."""
     return sequences.failure_streaks(_star(spark, data_dir))
 
 
 # --- delivery history ---------------------------------------------------------
 
 def launch_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that changed a launch's fact values, and which columns changed."""
     return history.launch_change_log(spark, data_dir)
 
 
 def launch_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each launch with its validity interval."""
     return history.launch_history(spark, data_dir)
 
 
 def upcoming_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches still upcoming when last delivered, with rocket and launchpad names."""
     return history.upcoming_launches(spark, data_dir, _star(spark, data_dir))
 
 
 def payload_launch_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads whose own launch field disagrees with the launches' payload lists."""
     return history.payload_launch_mismatch(spark, data_dir)
 
 
