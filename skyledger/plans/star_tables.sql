@@ -32,7 +32,9 @@ launch_records AS (
         CASE WHEN json_type(j, '$.launchpad') = 'VARCHAR' THEN json_extract_string(j, '$.launchpad') END AS launchpad,
         CASE WHEN json_type(j, '$.details') = 'VARCHAR' THEN json_extract_string(j, '$.details') END AS details,
         CASE WHEN json_type(j, '$.flight_number') IN ('BIGINT', 'UBIGINT')
-             THEN CAST(json_extract(j, '$.flight_number') AS BIGINT) END AS flight_number
+             THEN CAST(json_extract(j, '$.flight_number') AS BIGINT)
+             WHEN json_type(j, '$.flight_number') = 'DOUBLE' AND CAST(json_extract(j, '$.flight_number') AS DOUBLE) = floor(CAST(json_extract(j, '$.flight_number') AS DOUBLE))
+             THEN CAST(CAST(json_extract(j, '$.flight_number') AS DOUBLE) AS BIGINT) END AS flight_number
     FROM raw_records WHERE endpoint = 'launches'
 ),
 payload_records AS (
@@ -52,12 +54,16 @@ rocket_records AS (
     SELECT fetch_id, fetched_at, id,
         CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END AS name,
         CASE WHEN json_type(j, '$.type') = 'VARCHAR' THEN json_extract_string(j, '$.type') END AS type,
-        CASE WHEN json_type(j, '$.stages') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.stages') AS BIGINT) END AS stages,
-        CASE WHEN json_type(j, '$.boosters') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.boosters') AS BIGINT) END AS boosters,
+        CASE WHEN json_type(j, '$.stages') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.stages') AS BIGINT) WHEN json_type(j, '$.stages') = 'DOUBLE' AND CAST(json_extract(j, '$.stages') AS DOUBLE) = floor(CAST(json_extract(j, '$.stages') AS DOUBLE)) THEN CAST(CAST(json_extract(j, '$.stages') AS DOUBLE) AS BIGINT) END AS stages,
+        CASE WHEN json_type(j, '$.boosters') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.boosters') AS BIGINT) WHEN json_type(j, '$.boosters') = 'DOUBLE' AND CAST(json_extract(j, '$.boosters') AS DOUBLE) = floor(CAST(json_extract(j, '$.boosters') AS DOUBLE)) THEN CAST(CAST(json_extract(j, '$.boosters') AS DOUBLE) AS BIGINT) END AS boosters,
         CASE WHEN json_type(j, '$.cost_per_launch') IN ('BIGINT', 'UBIGINT')
-             THEN CAST(json_extract(j, '$.cost_per_launch') AS BIGINT) END AS cost_per_launch,
+             THEN CAST(json_extract(j, '$.cost_per_launch') AS BIGINT)
+             WHEN json_type(j, '$.cost_per_launch') = 'DOUBLE' AND CAST(json_extract(j, '$.cost_per_launch') AS DOUBLE) = floor(CAST(json_extract(j, '$.cost_per_launch') AS DOUBLE))
+             THEN CAST(CAST(json_extract(j, '$.cost_per_launch') AS DOUBLE) AS BIGINT) END AS cost_per_launch,
         CASE WHEN json_type(j, '$.success_rate_pct') IN ('BIGINT', 'UBIGINT')
-             THEN CAST(json_extract(j, '$.success_rate_pct') AS BIGINT) END AS success_rate_pct,
+             THEN CAST(json_extract(j, '$.success_rate_pct') AS BIGINT)
+             WHEN json_type(j, '$.success_rate_pct') = 'DOUBLE' AND CAST(json_extract(j, '$.success_rate_pct') AS DOUBLE) = floor(CAST(json_extract(j, '$.success_rate_pct') AS DOUBLE))
+             THEN CAST(CAST(json_extract(j, '$.success_rate_pct') AS DOUBLE) AS BIGINT) END AS success_rate_pct,
         CASE WHEN json_type(j, '$.first_flight') = 'VARCHAR' THEN json_extract_string(j, '$.first_flight') END AS first_flight,
         CASE WHEN json_type(j, '$.country') = 'VARCHAR' THEN json_extract_string(j, '$.country') END AS country,
         CASE WHEN json_type(j, '$.company') = 'VARCHAR' THEN json_extract_string(j, '$.company') END AS company
@@ -73,9 +79,13 @@ launchpad_records AS (
         CASE WHEN json_type(j, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
              THEN CAST(json_extract(j, '$.longitude') AS DOUBLE) END AS longitude,
         CASE WHEN json_type(j, '$.launch_attempts') IN ('BIGINT', 'UBIGINT')
-             THEN CAST(json_extract(j, '$.launch_attempts') AS BIGINT) END AS launch_attempts,
+             THEN CAST(json_extract(j, '$.launch_attempts') AS BIGINT)
+             WHEN json_type(j, '$.launch_attempts') = 'DOUBLE' AND CAST(json_extract(j, '$.launch_attempts') AS DOUBLE) = floor(CAST(json_extract(j, '$.launch_attempts') AS DOUBLE))
+             THEN CAST(CAST(json_extract(j, '$.launch_attempts') AS DOUBLE) AS BIGINT) END AS launch_attempts,
         CASE WHEN json_type(j, '$.launch_successes') IN ('BIGINT', 'UBIGINT')
-             THEN CAST(json_extract(j, '$.launch_successes') AS BIGINT) END AS launch_successes
+             THEN CAST(json_extract(j, '$.launch_successes') AS BIGINT)
+             WHEN json_type(j, '$.launch_successes') = 'DOUBLE' AND CAST(json_extract(j, '$.launch_successes') AS DOUBLE) = floor(CAST(json_extract(j, '$.launch_successes') AS DOUBLE))
+             THEN CAST(CAST(json_extract(j, '$.launch_successes') AS DOUBLE) AS BIGINT) END AS launch_successes
     FROM raw_records WHERE endpoint = 'launchpads'
 ),
 launch_deliveries AS (
