@@ -7,10 +7,10 @@ small enough to store and compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe
+from skyledger.llm import bpe, contamination, language
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,29 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that benchmark windows cover, and a digest of the items."""
+    found = contamination.find_items(_table(spark, data_dir, "documents"),
+                                     _table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id's text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of them is kept from training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = _fold(4) == 2
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
