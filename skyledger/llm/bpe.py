@@ -27,8 +27,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 # Bounds on what one worker keeps: transducer states, and pieces already encoded.
-MAX_STATES = 200_000
-MAX_PIECES = 400_000
+MAX_STATES = 300_000
+MAX_PIECES = 800_000
 
 _NEVER = float("inf")
 
@@ -167,23 +167,36 @@ class BpeTransducer:
     def _no_merge_across(self, left: int, right: int) -> bool:
         for a, made_a, ended_a in self._edge(left, 1):
             for b, made_b, ended_b in self._edge(right, 0):
-                rank = self.ranks.get(a + b)
-                # Merges of equal rank go from left to right.
-                if (rank is not None and rank < ended_a and rank <= ended_b
-                        and made_a < ended_b and made_b < ended_a):
-                    return False
+                if made_a < ended_b and made_b < ended_a:
+                    rank = self.ranks.get(a + b)
+                    # Merges of equal rank go from left to right.
+                    if rank is not None and rank < ended_a and rank <= ended_b:
+                        return False
         return True
 
 
 class _Pieces(dict):
-    """Pieces already encoded; a missing one goes through the transducer."""
+    """Pieces already encoded; a missing one goes through the transducer.
+
+    When half of the allowed number is held, these pieces grow old, and the
+    ones that were old before are dropped. A piece still in use becomes young
+    again, so frequent pieces stay.
+    """
 
     def __init__(self, transducer: BpeTransducer):
         super().__init__()
         self._encode = transducer.encode
+        self._old: dict[str, bytes] = {}
+
+    def age(self) -> None:
+        if len(self) > MAX_PIECES // 2:
+            self._old = dict(self)
+            self.clear()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece.encode())
+        ids = self._old.get(piece)
+        if ids is None:
+            ids = self._encode(piece.encode())
         if len(piece) <= 64:
             self[piece] = ids
         return ids
@@ -227,8 +240,7 @@ class BpeCodec:
         self._pieces = _Pieces(self._transducer)
 
     def encode(self, text: str) -> bytes:
-        if len(self._pieces) > MAX_PIECES:
-            self._pieces.clear()
+        self._pieces.age()
         return b"".join(map(self._pieces.__getitem__, self._find(text)))
 
     def decode(self, ids: bytes, tokens_per_chunk: int = 1 << 16) -> str:

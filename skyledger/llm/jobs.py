@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe, contamination, language
+from skyledger.llm import (
+    bpe,
+    contamination,
+    language,
+    token_counts,
+    token_files,
+    word_tokens,
+)
+from skyledger.session import new_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +59,44 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     return language.identify(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to the shared folder and read them back, which cuts their lineage."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' ids to compressed files in id order, and check them as read back."""
+    folder = new_work_dir(spark, "token-files")
+    # Texts with the same id keep one order, whatever task sorts them.
+    docs = (_table(spark, data_dir, "documents").select("doc_id", "text")
+            .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text")))
+    tokens = word_tokens.tokenize(docs, word_tokens.definition(), end_id=1)
+    index = _written(token_files.write_token_files(tokens, folder), f"{folder}/index")
+    # One row per file.
+    sizes = index.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
+    starts, total = [], 0
+    for row in sizes:
+        starts.append((row.part, total))
+        total += row.n
+    parts = spark.createDataFrame(starts, "part int, before long")
+    back = token_files.read_token_files(parts.repartition("part"), folder).select(
+        "part", "place", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"))
+    return (index.select("doc_id", "part", "place").join(back, ["part", "place"])
+            .join(F.broadcast(parts), "part")
+            .select("doc_id", (F.col("before") + F.col("start")).alias("start"),
+                    "n_tokens", "ids_crc32"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to flat token files and count their tokens from these alone."""
+    folder = new_work_dir(spark, "flat-tokens")
+    end_id = 49_407
+    tokens = word_tokens.tokenize(_table(spark, data_dir, "documents"),
+                                  word_tokens.definition(), end_id)
+    places = _written(token_counts.write_flat_files(tokens, folder), f"{folder}/places")
+    counts = token_counts.count_tokens(places.select("part").distinct(), folder, end_id)
+    return places.join(counts, ["part", "place"]).select("doc_id", "n_tokens")
