@@ -14,6 +14,7 @@ from skyledger.llm import (
     bpe,
     contamination,
     language,
+    similarity,
     token_counts,
     token_files,
     word_tokens,
@@ -100,3 +101,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     places = _written(token_counts.write_flat_files(tokens, folder), f"{folder}/places")
     counts = token_counts.count_tokens(places.select("part").distinct(), folder, end_id)
     return places.join(counts, ["part", "place"]).select("doc_id", "n_tokens")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 85% of their four-word shingles."""
+    return similarity.similar_groups(_table(spark, data_dir, "documents"),
+                                     shingle_words=4, percent=85)
