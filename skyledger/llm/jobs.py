@@ -14,6 +14,7 @@ from skyledger.llm import (
     bpe,
     contamination,
     language,
+    repeats,
     similarity,
     token_counts,
     token_files,
@@ -107,3 +108,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share 85% of their four-word shingles."""
     return similarity.similar_groups(_table(spark, data_dir, "documents"),
                                      shingle_words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that repeat."""
+    cut = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return repeats.remove_repeats(_table(spark, data_dir, "documents"), length=400).select(
+        "doc_id", "n_bytes", cut.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
