@@ -14,6 +14,7 @@ from skyledger.llm import (
     bpe,
     contamination,
     language,
+    markov,
     repeats,
     similarity,
     token_counts,
@@ -116,3 +117,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, data_dir, "documents"), length=400).select(
         "doc_id", "n_bytes", cut.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hidden Markov and plain word-count scores; a tenth of the documents is held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = _fold(10) == 0
+    scorer = markov.train(docs.where(~held_out))
+    return markov.score(docs, scorer).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(scorer.tokens).cast("long").alias("train_tokens"), "base_score", "score")
