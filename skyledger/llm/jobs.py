@@ -15,6 +15,7 @@ from skyledger.llm import (
     contamination,
     language,
     markov,
+    neighbours,
     repeats,
     similarity,
     token_counts,
@@ -127,3 +128,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return markov.score(docs, scorer).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(scorer.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"),
+                                         F.col("vec_id") % 100 == 0)

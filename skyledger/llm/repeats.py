@@ -130,14 +130,24 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return reduce(DataFrame.unionByName, repeats).withColumnRenamed("id", id_col)
 
 
+def _whole_characters(text: bytes, spans: list[dict[str, int]]) -> None:
+    """Widen spans so that they cut no UTF-8 character in two."""
+    for span in spans:
+        while 0 < span["start"] < len(text) and text[span["start"]] & 0xC0 == 0x80:
+            span["start"] -= 1
+        while span["stop"] < len(text) and text[span["stop"]] & 0xC0 == 0x80:
+            span["stop"] += 1
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = LENGTH) -> DataFrame:
+                   length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """Each document without the bytes that repeated strings of ``length`` cover.
 
     All copies lose the passage, the first one too; strings are judged on the
     texts as they came. Returns one row per input row: the id, ``kept``
-    (binary, since a cut may fall inside a character), ``n_bytes`` of the
-    input, and ``removed`` (byte ranges, end excluded, that neither overlap
+    (binary, since a cut may fall inside a character, unless
+    ``whole_characters`` asks to remove such a character too), ``n_bytes`` of
+    the input, and ``removed`` (byte ranges, end excluded, that neither overlap
     nor touch). Null counts as empty; texts shorter than ``length`` stay whole.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -155,6 +165,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         spans[-1]["stop"] = max(spans[-1]["stop"], high + length)
                     else:
                         spans.append({"start": low, "stop": high + length})
+                if whole_characters:
+                    _whole_characters(text, spans)
                 edges = [0, *(e for s in spans for e in (s["start"], s["stop"])), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 sizes.append(len(text))
