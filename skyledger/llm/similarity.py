@@ -26,7 +26,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.texts import LOWER_WORDS, mix, slices, utf8_texts, word_hashes
@@ -36,8 +36,8 @@ from skyledger.session import new_work_dir
 # Number of shingles that count as frequent; their list goes to every task.
 FREQUENT_SHINGLES = 1 << 17
 # A shingle is noticed when this many documents among some thousands hold it.
-NOTICED_DOCUMENTS = 4
-_COUNT_BYTES = 16 << 20
+NOTICED_DOCUMENTS = 3
+_COUNT_BYTES = 8 << 20
 # Frequent shingles per class that the prefix needs, about.
 _CLASS_SIZE = 8
 # How many times more members of a bucket are compared in each turn.
@@ -273,11 +273,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id", "n", F.coalesce("node", "id").alias("node")), "nodes")
 
     signed = written(_signatures(docs, id_col, text_col, shingle_words, signer), "signatures")
-    # A rare shingle is in few documents, so its bucket is small.
-    shared = (signed.where("not frequent").groupBy("signature").agg(F.count("*").alias("members"))
-              .where("members > 1").select("signature"))
+    # A rare shingle is in few documents, so its window is small.
+    members = F.count("*").over(Window.partitionBy("signature"))
     buckets = written(
-        signed.where("not frequent").join(shared, "signature")
+        signed.where("not frequent").withColumn("members", members).where("members > 1")
+        .drop("members")
         .unionByName(signed.where("frequent"))
         .join(nodes.select("id", "node").distinct(), "id")
         .select("signature", "node", "n").distinct(), "buckets")

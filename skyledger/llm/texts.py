@@ -35,6 +35,8 @@ def slices(batches: Iterable[pa.RecordBatch], text_column: int = 1,
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Workers outlive their tasks; what they no longer need goes back.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_texts(column: pa.Array) -> list[bytes]:
