@@ -22,11 +22,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.texts import LOWER_WORDS, mix, slices, utf8_texts, word_hashes
@@ -65,6 +66,19 @@ def _digest(shingles: np.ndarray) -> bytes:
     return np.array([shingles.sum(dtype=np.uint64), other.sum(dtype=np.uint64)]).tobytes()
 
 
+# Bits of a set's parity sketch, as 64-bit columns.
+_PARITY = ["parity_0", "parity_1", "parity_2", "parity_3"]
+
+
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of 256 classes of shingles, whether the set has an odd number of them.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.uint8), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 class Signer:
     """Signatures of a shingle set, given the frequent shingles."""
 
@@ -137,11 +151,14 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
                 pa.concat_arrays([part.column(0), pa.nulls(m, part.column(0).type)]),
                 pa.array([*map(len, sets), *counts.tolist()], pa.int64()),
                 pa.array([*map(_digest, sets), *[None] * m], pa.binary()),
-                pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(found.view(np.int64))])],
-                ["id", "n", "digest", "shingle"])
+                pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(found.view(np.int64))]),
+                *(pa.concat_arrays([pa.array(column), pa.nulls(m, pa.int64())])
+                  for column in np.array([*map(_parities, sets)]).T)],
+                ["id", "n", "digest", "shingle", *_PARITY])
 
     return docs.select(id_col, text_col).mapInArrow(
-        run, f"id {id_type}, n long, digest binary, shingle long")
+        run, f"id {id_type}, n long, digest binary, shingle long, "
+             + ", ".join(f"{name} long" for name in _PARITY))
 
 
 def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int, signer: Signer) -> DataFrame:
@@ -213,17 +230,21 @@ def _linked(buckets: DataFrame, docs: DataFrame, size: int, percent: int,
         several = LEADERS_GROW ** turn
         chosen = F.pmod(F.xxhash64("node", "signature"), F.ceil(F.col("m") / several)) == 0
         waiting = written(waiting.join(mixed.select("signature", "m", "first"), "signature").select(
-            "signature", "node", "n", "component",
+            "signature", "node", "n", "component", *_PARITY,
             ((F.col("node") == F.col("first")) | ((F.lit(turn) > 0) & chosen)).alias("leads")),
             f"waiting-{turn}")
         if waiting.isEmpty():
             break
         leaders = waiting.where("leads").select(
-            "signature", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component")))
+            "signature", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component", *_PARITY)))
+        # Shingles in which two sets differ at least; linked ones differ in few.
+        differ = reduce(Column.__add__, (F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}_b")))
+                                         for p in _PARITY))
         pairs = (waiting.join(leaders, "signature")
                  .where("component != component_b")
                  .where("not leads or node > node_b")
                  .where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+                 .where((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("n_b")))
                  .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
                  .distinct())
         if tested is not None:
@@ -261,7 +282,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return docs.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     found = written(_sets(docs, id_col, text_col, shingle_words), "sets")
-    sets = found.where("shingle is null").select("id", "n", "digest")
+    sets = found.where("shingle is null").select("id", "n", "digest", *_PARITY)
     frequent = (found.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
                 .orderBy(F.desc("n"), "shingle").limit(frequent_shingles).collect())
     signer = Signer(np.array([r.shingle for r in reversed(frequent)], np.int64).view(np.uint64),
@@ -270,7 +291,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Equal sets are one node, named by its smallest id.
     firsts = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("node"))
     nodes = written(sets.join(firsts, "digest", "left").select(
-        "id", "n", F.coalesce("node", "id").alias("node")), "nodes")
+        "id", "n", F.coalesce("node", "id").alias("node"), *_PARITY), "nodes")
 
     signed = written(_signatures(docs, id_col, text_col, shingle_words, signer), "signatures")
     # A rare shingle is in few documents, so its window is small.
@@ -279,8 +300,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         signed.where("not frequent").withColumn("members", members).where("members > 1")
         .drop("members")
         .unionByName(signed.where("frequent"))
-        .join(nodes.select("id", "node").distinct(), "id")
-        .select("signature", "node", "n").distinct(), "buckets")
+        .join(nodes.select("id", "node", *_PARITY).distinct(), "id")
+        .select("signature", "node", "n", *_PARITY).distinct(), "buckets")
     labels = _linked(buckets, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
                      shingle_words, percent, written)
     return (nodes.join(labels, "node", "left")
