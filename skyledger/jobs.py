@@ -312,10 +312,13 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_run(spark, data_dir).status
 
 
-def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, run the catalog and write every non-empty result as its own dataset."""
+def export_reports(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
+    """Load, run the catalog and write every non-empty result as its own dataset.
+
+    The datasets stand in a folder named ``stamp``, by default the time in UTC.
+    """
     run = _loaded_run(spark, data_dir)
-    return pipeline.export_reports(spark, run, new_work_dir(spark, "exports"))
+    return pipeline.export_reports(spark, run, new_work_dir(spark, "exports"), stamp)
 
 
 # --- uses of the monthly trend ------------------------------------------------

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def component_labels(edges: DataFrame, member: str = "member", item: str = "item",
-                     max_rounds: int | None = None) -> DataFrame:
+def component_labels(edges: DataFrame, member: str = "member", item: str = "item") -> DataFrame:
     """``(member, label)`` for every member with at least one non-null item.
 
     ``label`` is the smallest member id in the member's connected component.
@@ -31,9 +30,7 @@ def component_labels(edges: DataFrame, member: str = "member", item: str = "item
              .distinct()
              .checkpoint(eager=True))
     labels = links.select("m").distinct().withColumn("label", F.col("m")).checkpoint(eager=True)
-    rounds = 0
     while True:
-        rounds += 1
         item_min = (links.join(labels, on="m").groupBy("i")
                     .agg(F.min("label").alias("ilabel")))
         member_min = (links.join(item_min, on="i").groupBy("m")
@@ -45,7 +42,7 @@ def component_labels(edges: DataFrame, member: str = "member", item: str = "item
         changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), on="m")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = new_labels
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             break
     return labels.select(F.col("m").alias(member), "label")
 

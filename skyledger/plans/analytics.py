@@ -104,7 +104,7 @@ def unused_dimension_rows(star: Star) -> DataFrame:
     for label, dim, column in (("rocket", star.rockets, "rocket"),
                                ("payload", star.payloads, "payload_id"),
                                ("launchpad", star.launchpads, "launchpad")):
-        refs = star.fact.where(F.col(column).isNotNull()).select(F.col(column).alias("id"))
+        refs = star.fact.where(F.col(column).isNotNull()).select(F.col(column).alias("id")).distinct()
         unused = dim.select("id", "name").join(refs, on="id", how="left_anti")
         parts.append(unused.select(F.lit(label).alias("dimension"), "id", "name"))
     return reduce(DataFrame.unionByName, parts)
@@ -126,7 +126,7 @@ def year_over_year_growth(star: Star) -> DataFrame:
 
 def region_orbit_matrix(star: Star) -> DataFrame:
     """Launches and successes per (launch region, first-payload orbit) pair."""
-    joined = join_dimension(star.fact.select("launchpad", "payload_id", "success"),
+    joined = join_dimension(star.fact.select("id", "launchpad", "payload_id", "success"),
                             prefixed(star.launchpads, "lp", ["id", "region"]),
                             "launchpad", "lp_id", "left")
     joined = join_dimension(joined, prefixed(star.payloads, "p", ["id", "orbit"]),

@@ -51,5 +51,11 @@ def insert_missing(spark: SparkSession, data_dir: str,
 
 def upsert_launches(spark: SparkSession, data_dir: str,
                     cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    target, batch = split_launches(spark, data_dir, cutoff)
-    return merge.upsert(target, batch, "id")
+    """Merge the newer batch; refuse it if a launch's latest fetch has two differing rows."""
+    target, _ = split_launches(spark, data_dir, cutoff)
+    rows = (normalize_launches(read_table(spark, data_dir, "launch_feed"))
+            .where(F.col("fetched_at") >= _cutoff_literal(cutoff)))
+    latest = rows.groupBy("id").agg(F.max(F.struct(*VERSION)).alias("latest")).select(
+        "id", *(F.col(f"latest.{c}").alias(c) for c in VERSION))
+    batch = rows.join(latest, on=["id", *VERSION], how="left_semi")
+    return merge.upsert(target, batch.select(*FACT_COLUMNS), "id")

@@ -1,7 +1,7 @@
 """The whole ingest and the report run.
 
-``load_star`` merges every not-yet-merged fetch of the four collections into
-the stored star. All checks run before anything is written: conflicting or
+``load_star`` merges every fetch of the four collections that is new, or of
+which more records have landed since it was merged, into the stored star. All checks run before anything is written: conflicting or
 null ids within a fetch refuse the load, and so does a fact reference that
 matches no dimension row after the dimensions are merged. Dimensions and
 fact are written as new snapshots and published together with the fetch
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections import OrderedDict
 from dataclasses import dataclass, field
 from functools import reduce
@@ -47,42 +48,59 @@ def _describe(rows, columns) -> str:
     return "; ".join(", ".join(f"{c}={r[c]!r}" for c in columns) for r in rows)
 
 
-def _new_fetches(deliveries: DataFrame, merged: DataFrame, collection: str) -> DataFrame:
-    done = merged.where(F.col("collection") == collection).select("fetch_id")
-    return deliveries.join(done, on="fetch_id", how="left_anti")
+def _of_fetches(deliveries: DataFrame, fetches: DataFrame, collection: str) -> DataFrame:
+    wanted = fetches.where(F.col("collection") == collection).select("fetch_id")
+    return deliveries.join(wanted, on="fetch_id", how="left_semi")
 
 
-def load_star(spark: SparkSession, landing_dir: str, root: str, sample: int = 20) -> DataFrame:
-    """Merge every unmerged fetch under ``landing_dir`` into the star at ``root``.
+def _refusal(violations: DataFrame, root: str, what: str) -> LoadRefused | None:
+    """Store all violations under ``root``; the error names their number, place
+    and a few examples. None when there are no violations."""
+    path = os.path.join(root, "_refused", uuid.uuid4().hex)
+    violations.write.parquet(path)
+    stored = violations.sparkSession.read.schema(violations.schema).parquet(path)
+    total = stored.count()
+    if not total:
+        return None
+    return LoadRefused(f"{what} ({total} in {path}): " + _describe(stored.take(20), stored.columns))
+
+
+def load_star(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
+    """Merge every fetch under ``landing_dir`` that is new or has grown into the star at ``root``.
 
     Returns ``(table_name, row_count)`` for the four star tables as committed.
-    Raises :class:`LoadRefused` (listing up to ``sample`` violations) before
-    any write when a key check fails.
+    When a key check fails, the violations are stored under ``root`` and
+    :class:`LoadRefused` is raised; no table is written.
     """
     snapshots = warehouse.create_star_tables(spark, root)
     merged = warehouse.ledger(spark, root, snapshots)
     snapshot = max(snapshots.values(), default=0) + 1
 
     versions = integrity.delivered_versions(spark, landing_dir)
-    fresh_versions = versions.join(merged.select("collection", "fetch_id"),
-                                   on=["collection", "fetch_id"], how="left_anti")
-    # One pass over every new delivery, grouped per (collection, fetch, id).
+    # One pass over every delivery, grouped per (collection, fetch, id).
     # A key has two versions exactly when its smallest and largest digest
     # differ, which a plain hash aggregate answers; it also yields the list of
     # fetches this load merges.
-    per_key = (fresh_versions
+    per_key = (versions
                .groupBy("collection", "fetch_id", "id")
                .agg(F.min("version.h64").alias("_lo64"), F.max("version.h64").alias("_hi64"),
-                    F.min("version.h32").alias("_lo32"), F.max("version.h32").alias("_hi32"))
+                    F.min("version.h32").alias("_lo32"), F.max("version.h32").alias("_hi32"),
+                    F.count(F.lit(1)).alias("n"))
                .persist())
+    # A failed page may be fetched again after its fetch was merged; the fetch
+    # then has more records than the ledger says, and is merged as a whole.
+    fetches = (per_key.groupBy("collection", "fetch_id").agg(F.sum("n").alias("records"))
+               .join(merged.select("collection", "fetch_id", "records"),
+                     on=["collection", "fetch_id", "records"], how="left_anti").persist())
     conflicting = per_key.where(F.col("id").isNull() | (F.col("_lo64") != F.col("_hi64"))
                                 | (F.col("_lo32") != F.col("_hi32")))
-    found = conflicting.select("collection", "fetch_id", "id").limit(sample).collect()
-    if found:
+    refusal = _refusal(conflicting.join(fetches, on=["collection", "fetch_id"], how="left_semi")
+                       .select("collection", "fetch_id", "id"), root,
+                       "fetches deliver null or conflicting ids")
+    if refusal:
         per_key.unpersist()
-        raise LoadRefused("fetches deliver null or conflicting ids: "
-                          + _describe(found, ["collection", "fetch_id", "id"]))
-    fetches = per_key.select("collection", "fetch_id").distinct().persist()
+        fetches.unpersist()
+        raise refusal
     if snapshots and fetches.isEmpty():
         # Every landed fetch is already merged: the committed star is current.
         per_key.unpersist()
@@ -92,7 +110,7 @@ def load_star(spark: SparkSession, landing_dir: str, root: str, sample: int = 20
     new_tables: dict[str, DataFrame] = {}
     for table, collection in model.STAR_SOURCES.items():
         columns = model.names(model.STAR_TABLES[table])
-        fresh = _new_fetches(DELIVERIES[table](spark, landing_dir), merged, collection)
+        fresh = _of_fetches(DELIVERIES[table](spark, landing_dir), fetches, collection)
         stored = (warehouse.read_stored(spark, root, table, snapshots)
                   .withColumnRenamed("_fetched_at", "fetched_at")
                   .withColumnRenamed("_fetch_id", "fetch_id"))
@@ -104,12 +122,12 @@ def load_star(spark: SparkSession, landing_dir: str, root: str, sample: int = 20
         new_tables[table] = latest.persist()
 
     dims = {column: new_tables[table] for column, table in model.FACT_REFERENCES.items()}
-    dangling = dangling_references(new_tables["FactLaunch"], "id", dims).limit(sample).collect()
-    if dangling:
+    refusal = _refusal(dangling_references(new_tables["FactLaunch"], "id", dims), root,
+                       "fact references match no dimension row")
+    if refusal:
         for df in [*new_tables.values(), per_key, fetches]:
             df.unpersist()
-        raise LoadRefused("fact references match no dimension row: "
-                          + _describe(dangling, ["id", "ref_column", "ref_value"]))
+        raise refusal
 
     published = {}
     for table in model.STAR_SOURCES:  # dimensions first, then the fact
@@ -118,7 +136,7 @@ def load_star(spark: SparkSession, landing_dir: str, root: str, sample: int = 20
                                           F.col("fetch_id").alias("_fetch_id"))
         warehouse.write_snapshot(stored, root, table, snapshot)
         published[table] = snapshot
-    ledger = merged.select("collection", "fetch_id", "snapshot").unionByName(
+    ledger = merged.join(fetches, on=["collection", "fetch_id"], how="left_anti").unionByName(
         fetches.withColumn("snapshot", F.lit(snapshot).cast("bigint")))
     warehouse.write_ledger(ledger, root, snapshot)
     published[warehouse.LEDGER] = snapshot
@@ -141,9 +159,11 @@ def stored_star(spark: SparkSession, root: str) -> starplan.Star:
 
 @dataclass
 class ReportRun:
-    """Outcome of a catalog run: per-report status rows and the kept results."""
+    """Outcome of a catalog run: per-report status rows, the kept results and the errors."""
+
     status: DataFrame
     results: "OrderedDict[str, DataFrame]" = field(default_factory=OrderedDict)
+    errors: dict[str, str] = field(default_factory=dict)  # why a report failed
 
 
 ORDERED_REPORTS = {"launches_per_year", "top_rockets", "payload_mass_by_rocket", "orbit_mix",
@@ -157,7 +177,7 @@ def run_reports(spark: SparkSession, star: starplan.Star) -> ReportRun:
     Each result is computed once and kept (persisted) so its count and any
     later export read the same rows. Only non-empty results are kept.
     """
-    rows = []
+    rows, errors = [], {}
     kept: "OrderedDict[str, DataFrame]" = OrderedDict()
     for name, (_title, report) in CATALOG.items():
         try:
@@ -169,14 +189,14 @@ def run_reports(spark: SparkSession, star: starplan.Star) -> ReportRun:
             result = result.persist()
             count = result.count()
         except Exception as exc:  # a failing report must not stop the rest
-            rows.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:500]))
+            rows.append((name, "failed", None))
+            errors[name] = f"{type(exc).__name__}: {exc}"
             continue
-        rows.append((name, "ok" if count > 0 else "empty", count, None))
+        rows.append((name, "ok" if count > 0 else "empty", count))
         if count > 0:
             kept[name] = result
-    status = spark.createDataFrame(rows, "report string, state string, row_count bigint, "
-                                         "error string")
-    return ReportRun(status.select("report", "state", "row_count"), kept)
+    status = spark.createDataFrame(rows, "report string, state string, row_count bigint")
+    return ReportRun(status, kept, errors)
 
 
 # Characters not allowed in exported dataset names, each replaced by a space,

@@ -19,6 +19,8 @@ from skyledger.functions.columns import count_successes, date_prefix
 from skyledger.operators.joins import join_dimension, prefixed
 from skyledger.plans.star import Star
 
+FORECAST_SCHEMA = ("YearMonth string, MonthsAhead int, ForecastLaunches double, "
+                   "LowerLaunches double, UpperLaunches double")
 MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 
 
@@ -45,11 +47,11 @@ def monthly_series(star: Star) -> DataFrame:
                          F.coalesce("Successes", F.lit(0)).cast("bigint").alias("Successes"))
 
 
-def monthly_launch_forecast(star: Star, horizon: int = 12, history_months: int = 60,
+def monthly_launch_forecast(star: Star, horizon: int = 12,
                             last_month: str | None = None) -> DataFrame:
     """Launches per month for the ``horizon`` months after the series ends.
 
-    Model: a linear trend over the last ``history_months`` months plus a
+    Model: a linear trend over the whole series plus a
     month-of-year effect (the mean residual of that calendar month), with an
     approximate 95% band from the residual spread. ``last_month``
     (``YYYY-MM``) ends the history early, for back-testing.
@@ -62,7 +64,10 @@ def monthly_launch_forecast(star: Star, horizon: int = 12, history_months: int =
     # The fit reduces to a handful of scalars (end month, intercept, slope,
     # residual spread); they are fetched as literals rather than joined.
     end = series.agg(F.max("idx")).first()[0]
-    window = series.where(F.col("idx") > end - history_months)
+    spark = star.fact.sparkSession
+    if end is None:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
+    window = series
     a, b = window.agg(F.regr_intercept("TotalLaunches", "idx"),
                       F.regr_slope("TotalLaunches", "idx")).first()
     if b is None:
@@ -73,7 +78,6 @@ def monthly_launch_forecast(star: Star, horizon: int = 12, history_months: int =
     seasonal = fitted.groupBy("moy").agg(F.avg("resid").alias("s"))  # at most 12 rows
     sigma = (fitted.join(seasonal, on="moy")
              .agg(F.stddev_samp(F.col("resid") - F.col("s"))).first()[0]) or 0.0
-    spark = star.fact.sparkSession
     ahead = spark.range(1, horizon + 1).select(F.col("id").cast("int").alias("MonthsAhead"))
     ahead = ahead.withColumn("idx", F.lit(end) + F.col("MonthsAhead")) \
         .withColumn("moy", F.col("idx") % 12)

@@ -42,8 +42,7 @@ def read_json_collection(spark: SparkSession, path: str, collection: str,
              .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"),
                      F.lit(200).alias("http_status")))
     parsed = rawsrc.parsed_pages(pages)
-    bad = (parsed.where(F.col("doc").isNull()
-                        | ~F.schema_of_variant("doc").startswith("ARRAY"))
+    bad = (parsed.where(F.col("items").isNull())
            .select("file").limit(sample).collect())
     if bad:
         raise UnreadableInput("not a JSON array: " + ", ".join(r["file"] for r in bad))

@@ -97,17 +97,35 @@ def read_first_text(record: Column, name: str) -> Column:
 
 
 def parsed_pages(raw: DataFrame) -> DataFrame:
-    """Every response with its body parsed (``doc`` is null when malformed)."""
-    return raw.withColumn("doc", F.try_parse_json("body"))
+    """Every response with its array's elements as ``items``; null unless it is usable."""
+    return raw.withColumn("items", F.when(F.col("http_status") == 200, _items(F.col("body"))))
+
+
+def _value(body: Column, kind: str) -> Column:
+    """The body read as one JSON value of a type; null when it isn't one.
+
+    An empty list is put after it, so that anything left over in the body
+    breaks the pair.
+    """
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), f"array<{kind}>",
+                       {"allowSingleQuotes": "false"})
+    return F.when(F.size(pair) == 2, pair[0])
+
+
+def _items(body: Column) -> Column:
+    """The elements of a body that is one JSON array; else null."""
+    return _value(body, "array<variant>")
 
 
 def usable_pages(raw: DataFrame, endpoint: str | None = None) -> DataFrame:
-    """Status-200 responses whose body is a JSON array, as ``items array<variant>``."""
+    """Status-200 responses whose body is a JSON array, as ``items array<variant>``.
+
+    The body is read as the only element of a list, record by record: so text
+    after the array makes it unusable, and its size has no limit but a text's.
+    """
     if endpoint is not None:
         raw = raw.where(F.col("endpoint") == endpoint)
-    pages = raw.where(F.col("http_status") == 200)
-    pages = parsed_pages(pages).withColumn("items", F.try_variant_get("doc", "$", "array<variant>"))
-    return pages.where(F.col("items").isNotNull()).drop("doc", "body")
+    return parsed_pages(raw).drop("body").where(F.col("items").isNotNull())
 
 
 def page_elements(raw: DataFrame, endpoint: str | None = None) -> DataFrame:
@@ -158,8 +176,9 @@ def quarantine(raw: DataFrame) -> DataFrame:
     """
     parsed = parsed_pages(raw.select("response_id", "fetch_id", "endpoint", "http_status", "body"))
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
-              .when(F.col("doc").isNull(), F.lit("malformed"))
-              .when(~_type(F.col("doc")).startswith("ARRAY"), F.lit("not_array")))
+              .when(F.col("items").isNull(),
+                    F.when(_value(F.col("body"), "variant").isNull(), F.lit("malformed"))
+                    .otherwise(F.lit("not_array"))))
     whole = (parsed.withColumn("reason", reason)
              .where(F.col("reason").isNotNull())
              .select("response_id", "fetch_id", "endpoint",

@@ -56,14 +56,13 @@ def landing_stream(spark: SparkSession, landing_dir: str, table: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing table read as a file stream, files in arrival order.
 
-    ``landing_dir`` is the folder where the table's Parquet files land; only
-    files named ``<table>*.parquet`` are read.
+    The table is any number of files or folders of files in ``landing_dir``
+    whose names are ``<table>*.parquet``.
     """
-    reader = (spark.readStream.schema(model.FEED_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(model.FEED_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(os.path.join(landing_dir, f"{table}*.parquet"))
 
 
 def _run(stream_writer, paths: StreamPaths) -> None:

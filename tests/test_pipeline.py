@@ -143,7 +143,7 @@ def test_export_reads_back_and_keeps_order(spark, small_dir, scratch):
 
 def test_export_refuses_colliding_names(spark, small_dir, scratch, monkeypatch):
     catalog = OrderedDict(reports.CATALOG)
-    catalog["top_rockets"] = ("1 Launches per Year with Success Rate", reports.top_rockets)
+    catalog["top_rockets"] = ("Yearly launches and successes", reports.top_rockets)
     monkeypatch.setattr(pipeline, "CATALOG", catalog)
     run = pipeline.run_reports(spark, build_star(spark, small_dir))
     with pytest.raises(ValueError, match="share dataset name"):
