@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from skyledger.llm.texts import slices
 
 # Distinct words whose ids one worker keeps.
-MAX_WORDS = 600_000
+MAX_WORDS = 1_400_000
 
 
 class WordTokenizer:
@@ -28,16 +29,21 @@ class WordTokenizer:
         # Special tokens written out in a text are ordinary text.
         self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {"": b""}
+        self._old: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids (little-endian uint32) of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._ids) > MAX_WORDS:
-            self._ids = {"": b""}
-        new = list(set().union(*split).difference(self._ids))
+        if len(self._ids) > MAX_WORDS // 2:
+            # Words that are still in use come back from the old ones.
+            self._old, self._ids = self._ids, {"": b""}
+        unknown = set().union(*split).difference(self._ids)
+        for word in unknown & self._old.keys():
+            self._ids[word] = self._old[word]
+        new = list(unknown.difference(self._ids))
         for word, encoding in zip(new, self._tokenizer.encode_batch_fast(
                 new, add_special_tokens=False)):
-            self._ids[word] = np.array(encoding.ids, "<u4").tobytes()
+            self._ids[word] = array("I", encoding.ids).tobytes()
         return [b"".join(map(self._ids.__getitem__, words)) for words in split]
 
 
