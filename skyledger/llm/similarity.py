@@ -45,19 +45,35 @@ _CLASS_SIZE = 8
 LEADERS_GROW = 32
 
 
-def shingle_set(text: bytes, size: int) -> np.ndarray:
-    """Sorted distinct hashes of the text's word shingles.
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of each ``size`` neighbouring words."""
+    count = max(0, len(words) - size + 1)
+    total = np.full(count, size, np.uint64)
+    for i in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
+    return mix(total)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, sorted; on short arrays much faster than ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
 
-    A text with fewer words than ``size``, but not none, is one shingle.
+
+def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's word shingles.
+
+    A text with fewer words than ``size``, but not none, is one shingle. All
+    texts are hashed as one, because most are too short to be worth a call.
     """
-    words = word_hashes(text.translate(LOWER_WORDS))
-    if not len(words):
-        return words
-    size = min(size, len(words))
-    total = np.full(len(words) - size + 1, size, np.uint64)
-    for i in range(size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + words[i:len(words) - size + 1 + i]
-    return np.unique(mix(total))
+    words, places = word_hashes(b" ".join(texts).translate(LOWER_WORDS))
+    stops = np.searchsorted(places, np.cumsum([len(text) + 1 for text in texts])).tolist()
+    everywhere = _shingles(words, size)
+    return [_distinct(everywhere[start:stop - size + 1] if stop - start >= size
+                      else _shingles(words[start:stop], stop - start)[:stop - start])
+            for start, stop in zip([0, *stops], stops)]
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -123,12 +139,14 @@ class Signer:
         safe = np.ones(len(frequent), np.int64)
         safe[first] = 0
         stop = int(np.searchsorted(np.cumsum(safe), needed)) + 1
-        prefix, kind = frequent[:stop], kind[:stop]
-        pairs = []
-        for k in np.unique(kind):
-            members = np.sort(prefix[kind == k])
-            a, b = np.triu_indices(len(members), 1)
-            pairs.append(mix(members[a] * np.uint64(3) + mix(members[b] + np.uint64(band))))
+        order = np.lexsort((frequent[:stop], kind[:stop]))
+        prefix, kind = frequent[order], kind[order]
+        pairs = [np.zeros(0, np.uint64)]
+        for apart in range(1, stop):
+            same = np.flatnonzero(kind[apart:] == kind[:-apart])
+            if not len(same):
+                break
+            pairs.append(mix(prefix[same] * np.uint64(3) + mix(prefix[same + apart] + np.uint64(band))))
         return np.concatenate(pairs)
 
 
@@ -141,7 +159,7 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, max_bytes=_COUNT_BYTES):
-            sets = [shingle_set(text, size) for text in utf8_texts(part.column(1))]
+            sets = shingle_sets(utf8_texts(part.column(1)), size)
             # Copies within the slice would make their own shingles frequent.
             distinct = {_digest(s): s for s in sets}
             found, counts = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
@@ -169,8 +187,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int, signer:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows, signatures, sizes, frequent, seen = [], [], [], [], set()
-            for row, text in enumerate(utf8_texts(part.column(1))):
-                shingles = shingle_set(text, size)
+            for row, shingles in enumerate(shingle_sets(utf8_texts(part.column(1)), size)):
                 digest = _digest(shingles)
                 if digest in seen:
                     continue  # the first copy signs for all with this digest
@@ -196,15 +213,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     id_type = pairs.schema["a"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, known = None, None
         for part in slices(batches, 2):
+            # Pairs with the same first text mostly follow each other.
+            ones, turn = [], []
+            for one in utf8_texts(part.column(2)):
+                if not ones or one != ones[-1]:
+                    ones.append(one)
+                turn.append(len(ones) - 1)
+            known = shingle_sets(ones, size)
             keep = []
-            for one, other in zip(*(utf8_texts(part.column(i)) for i in (2, 3))):
-                if one != last:
-                    last, known = one, shingle_set(one, size)
-                second = shingle_set(other, size)
-                both = len(np.intersect1d(known, second, assume_unique=True))
-                keep.append(100 * both >= percent * (len(known) + len(second) - both))
+            for i, second in zip(turn, shingle_sets(utf8_texts(part.column(3)), size)):
+                both = len(np.intersect1d(known[i], second, assume_unique=True))
+                keep.append(100 * both >= percent * (len(known[i]) + len(second) - both))
             yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     one = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -86,25 +87,55 @@ class PrefixHashes:
                    + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """Hashes of the space-separated words of ``text``, in order.
-
-    A long text is hashed block by block, cut at spaces.
-    """
-    found = []
+# Words are hashed in blocks that fit a processor's cache.
+_WORD_BLOCK = 1 << 18
+# Longer words are hashed one by one.
+_LONG_WORD = 64
+# For n bytes, a mask of the n low bytes of a 64-bit value.
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def _eight_bytes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, where ``data`` holds eight bytes a value."""
+    slots = places >> 3
+    bits = ((places & 7) << 3).astype(np.uint64)
+    return data[slots] >> bits | data[slots + 1] << (np.uint64(63) - bits) << np.uint64(1)
+
+
+def _block_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    padded = text + b" " * (16 + -len(text) % 8)
+    data = np.frombuffer(padded, "<u8")
+    space = np.ones(len(text) + 2, dtype=bool)
+    np.equal(np.frombuffer(text, np.uint8), 32, out=space[1:-1])
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    hashes = mix(lengths.astype(np.uint64) * np.uint64(_BASE)
+                 ^ _eight_bytes(data, starts) & _LOW_BYTES[np.minimum(lengths, 8)])
+    for done in range(8, _LONG_WORD, 8):
+        rest = np.flatnonzero((lengths > done) & (lengths <= _LONG_WORD))
+        if not len(rest):
+            break
+        hashes[rest] = mix(hashes[rest] * np.uint64(_BASE) + (
+            _eight_bytes(data, starts[rest] + done) & _LOW_BYTES[np.minimum(lengths[rest] - done, 8)]))
+    for i in np.flatnonzero(lengths > _LONG_WORD):
+        word = text[starts[i]:starts[i] + lengths[i]]
+        hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    return hashes, starts
+
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the space-separated words of ``text``, in order, and where each starts."""
+    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     start = 0
     while start < len(text):
         stop = len(text)
-        if stop - start > SLICE_BYTES:
-            stop = text.rfind(b" ", start, start + SLICE_BYTES)
+        if stop - start > _WORD_BLOCK:
+            stop = text.rfind(b" ", start, start + _WORD_BLOCK)
             if stop <= start:
-                stop = text.find(b" ", start + SLICE_BYTES)
+                stop = text.find(b" ", start + _WORD_BLOCK)
                 stop = len(text) if stop < 0 else stop
-        data = np.frombuffer(text, np.uint8, stop - start, start)
-        inside = np.zeros(len(data) + 2, dtype=np.int8)
-        inside[1:-1] = data != 32
-        edges = np.diff(inside)
-        found.append(PrefixHashes(data).spans(np.flatnonzero(edges == 1),
-                                              np.flatnonzero(edges == -1)))
+        found, at = _block_hashes(text[start:stop])
+        hashes.append(found)
+        places.append(at + start)
         start = stop
-    return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
+    return np.concatenate(hashes), np.concatenate(places)

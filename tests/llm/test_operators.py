@@ -98,7 +98,8 @@ def test_similar_groups_equal_brute_force(spark):
     shared = prose(rng, 150, 100_000)
     texts += [f"{shared} {prose(rng, 40, 100_000)}" for _ in range(60)]
     texts += [None, "", "  ", "one", "ONE", "one two"]
-    sets = [set(similarity.shingle_set((t or "").encode(), 4).tolist()) for t in texts]
+    split = [(t or "").lower().split() for t in texts]
+    sets = [{tuple(w[i:i + 4]) for i in range(max(len(w) - 3, min(len(w), 1)))} for w in split]
     group = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
@@ -109,6 +110,19 @@ def test_similar_groups_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_shingle_sets_hold_each_distinct_shingle_once():
+    texts = ["", "  ", "a", "A b", "a b c d e a b c d e", "x" * 100 + " y " + "x" * 101,
+             "q" * 600_000 + " z", "\ta\nb", "abcdefgh abcdefghi abcdefg", "é" * 4 + " " + "é" * 5]
+    for size in (1, 2, 4):
+        found = similarity.shingle_sets([t.encode() for t in texts], size)
+        for text, shingles in zip(texts, found):
+            words = text.lower().split()
+            n = min(size, len(words))
+            assert len(shingles) == len({tuple(words[i:i + n]) for i in range(len(words) - n + 1)} - {()})
+            alone = similarity.shingle_sets([text.encode()], size)[0]
+            assert shingles.tolist() == sorted(set(alone.tolist()))
+
+
 def test_repeats_equal_brute_force(spark):
     rng = random.Random(9)
     shared = [prose(rng, 30) for _ in range(4)]
