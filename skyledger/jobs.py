@@ -325,12 +325,14 @@ def export_reports(spark: SparkSession, data_dir: str, stamp: str | None = None)
 
 def monthly_launch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches per month for the next twelve months, with a 95% band."""
-    return trends.monthly_launch_forecast(_star(spark, data_dir))
+    return trends.monthly_launch_forecast(trends.flown_star(spark, data_dir),
+                                          last_month=trends.last_full_month(spark, data_dir))
 
 
 def monthly_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month with its expected counts, z-scores and an anomaly flag."""
-    return trends.monthly_anomaly_flags(_star(spark, data_dir))
+    return trends.monthly_anomaly_flags(trends.flown_star(spark, data_dir),
+                                        last_month=trends.last_full_month(spark, data_dir))
 
 
 def launch_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,19 @@ Spark's aggregate functions and MLlib, never a driver-side loop over rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import count_successes, date_prefix
 from skyledger.operators.joins import join_dimension, prefixed
-from skyledger.plans.star import Star
+from skyledger.plans.star import FACT_COLUMNS, Star, build_star, current, launch_deliveries
+from skyledger.sources.feeds import read_table
 
 FORECAST_SCHEMA = ("YearMonth string, MonthsAhead int, ForecastLaunches double, "
                    "LowerLaunches double, UpperLaunches double")
@@ -30,16 +33,41 @@ def _month_text(idx: F.Column) -> F.Column:
     return F.format_string("%04d-%02d", year, month)
 
 
-def monthly_series(star: Star) -> DataFrame:
-    """Every calendar month from the first to the last with launches:
-    ``idx`` (months since year 0), ``YearMonth``, ``TotalLaunches``, ``Successes``."""
+def flown_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star without launches that were still ahead when last delivered.
+
+    They have no outcome yet, so they would look like failures to a trend.
+    """
+    columns = [*FACT_COLUMNS, "upcoming"]
+    latest = current(launch_deliveries(spark, data_dir, ("upcoming",)), columns)
+    flown = latest.where(~F.coalesce("upcoming", F.lit(False))).drop("upcoming")
+    return replace(build_star(spark, data_dir), fact=flown)
+
+
+def last_full_month(spark: SparkSession, data_dir: str) -> str | None:
+    """The last month (``YYYY-MM``) that was over when the newest launches were
+    fetched; None if nothing was fetched."""
+    feed = read_table(spark, data_dir, "launch_feed").select("fetched_at")
+    pages = read_table(spark, data_dir, "raw_responses").where("endpoint = 'launches'")
+    return (feed.unionByName(pages.select("fetched_at"))
+            .agg(F.date_format(F.add_months(F.max("fetched_at"), -1), "yyyy-MM")).first()[0])
+
+
+def monthly_series(star: Star, last_month: str | None = None) -> DataFrame:
+    """Every calendar month from the first with launches to ``last_month``, or
+    else to the last with launches: ``idx`` (months since year 0),
+    ``YearMonth``, ``TotalLaunches``, ``Successes``."""
     ym = date_prefix("date_utc", 7)
     counted = (star.fact.where(ym.rlike(MONTH_PATTERN))
+               .where(F.lit(True) if last_month is None else ym <= last_month)
                .groupBy(ym.alias("YearMonth"))
                .agg(F.count(F.lit(1)).alias("TotalLaunches"), count_successes().alias("Successes"))
                .withColumn("idx", F.substring("YearMonth", 1, 4).cast("int") * 12
                            + F.substring("YearMonth", 6, 2).cast("int") - 1))
     span = counted.agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
+    if last_month is not None:
+        year, month = map(int, last_month.split("-"))
+        span = span.withColumn("hi", F.lit(year * 12 + month - 1))
     months = span.select(F.explode(F.sequence("lo", "hi")).alias("idx"))
     filled = months.join(counted.drop("YearMonth"), on="idx", how="left")
     return filled.select("idx", _month_text(F.col("idx")).alias("YearMonth"),
@@ -49,16 +77,15 @@ def monthly_series(star: Star) -> DataFrame:
 
 def monthly_launch_forecast(star: Star, horizon: int = 12,
                             last_month: str | None = None) -> DataFrame:
-    """Launches per month for the ``horizon`` months after the series ends.
+    """Launches per month for the ``horizon`` months after the history ends.
 
     Model: a linear trend over the whole series plus a
     month-of-year effect (the mean residual of that calendar month), with an
     approximate 95% band from the residual spread. ``last_month``
-    (``YYYY-MM``) ends the history early, for back-testing.
+    (``YYYY-MM``) ends the history, so that a month still under way, or held
+    back for a test, takes no part.
     """
-    series = monthly_series(star)
-    if last_month is not None:
-        series = series.where(F.col("YearMonth") <= last_month)
+    series = monthly_series(star, last_month)
     # One row per calendar month; kept in memory while the fit reads it.
     series = series.persist()
     # The fit reduces to a handful of scalars (end month, intercept, slope,
@@ -92,7 +119,7 @@ def monthly_launch_forecast(star: Star, horizon: int = 12,
 
 
 def monthly_anomaly_flags(star: Star, window: int = 12, threshold: float = 3.5,
-                          min_history: int = 6) -> DataFrame:
+                          min_history: int = 6, last_month: str | None = None) -> DataFrame:
     """Months whose launch or success count departs from the preceding months.
 
     Each month is compared with the median of the ``window`` months before
@@ -102,9 +129,10 @@ def monthly_anomaly_flags(star: Star, window: int = 12, threshold: float = 3.5,
     next anomaly. A month is flagged when either count is more than
     ``threshold`` scales away, once at least ``min_history`` earlier months
     exist. The lookback is an equi-join on month index with ``window``
-    offsets per month, so no step gathers the series into one task.
+    offsets per month, so no step gathers the series into one task. Months
+    after ``last_month`` (``YYYY-MM``) are left out.
     """
-    series = monthly_series(star)
+    series = monthly_series(star, last_month)
     lookback = series.select(
         F.col("idx").alias("target"),
         F.explode(F.sequence(F.lit(1), F.lit(window))).alias("k"))

@@ -64,6 +64,27 @@ def test_forecast_job_shape(spark, small_dir):
     assert all(r.LowerLaunches <= r.ForecastLaunches <= r.UpperLaunches for r in rows)
 
 
+def test_scheduled_launches_take_no_part_in_trends(spark, tmp_path):
+    """Fetched on 1 January 2025: three full years flown, half a year ahead."""
+    flown = [{"id": f"{m}-{k}", "date_utc": f"{m}-05T10:00:00.000Z", "success": True, "upcoming": False}
+             for m in _months(2022, 36) for k in range(10)]
+    ahead = [{"id": f"ahead-{m}-{k}", "date_utc": f"{m}-20T10:00:00.000Z", "upcoming": True}
+             for m in ["2024-12", *_months(2025, 6)] for k in range(40)]
+    folder = write_landing(spark, str(tmp_path), launch_feed=delivered(flown + ahead, 1))
+    flags = jobs.monthly_anomaly_flags(spark, folder).collect()
+    assert sorted(r.YearMonth for r in flags) == _months(2022, 36)
+    assert {(r.TotalLaunches, r.Anomaly) for r in flags} == {(10, False)}
+    forecast = jobs.monthly_launch_forecast(spark, folder).collect()
+    assert [r.YearMonth for r in forecast] == _months(2025, 12)
+    assert all(abs(r.ForecastLaunches - 10) < 1e-6 for r in forecast)
+
+
+def test_trends_of_an_empty_landing_are_empty(spark, tmp_path):
+    folder = write_landing(spark, str(tmp_path))
+    assert jobs.monthly_anomaly_flags(spark, folder).collect() == []
+    assert jobs.monthly_launch_forecast(spark, folder).collect() == []
+
+
 def test_outcome_model_beats_base_rate_on_holdout(spark, data_root):
     # Made-up launches for the test: rocket "bad" fails much more often.
     rows, rockets = [], [{"id": "good", "name": "G"}, {"id": "bad", "name": "B"}]
