@@ -110,9 +110,10 @@ class Signer:
     def sign(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Signatures of single rare shingles, and of pairs of frequent ones."""
         none = np.zeros(0, np.uint64)
+        if not len(shingles):
+            return none, none
+        # Without any to spare, a set can still link with one that holds it whole.
         spare = len(shingles) * (100 - self._percent) // 100
-        if not spare:
-            return none, none  # links with equal sets only
         common = np.zeros(len(shingles), bool)
         if len(self._sorted):
             slots = np.minimum(np.searchsorted(self._sorted, shingles), len(self._sorted) - 1)

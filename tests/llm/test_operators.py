@@ -110,6 +110,14 @@ def test_similar_groups_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+@pytest.mark.parametrize(("words", "size", "percent"), [(9, 4, 85), (8, 5, 80)])
+def test_short_texts_link_with_copies_one_word_longer(spark, words, size, percent):
+    rare, common = (" ".join(f"{kind}{i}" for i in range(words)) for kind in "rc")
+    texts = [rare, f"{rare} more", common, *(f"{common} more{i}" for i in range(6)), "", "one"]
+    found = similarity.similar_groups(documents(spark, texts), shingle_words=size, percent=percent)
+    assert [r.component_id for r in sorted(found.collect())] == [0, 0, *[2] * 7, 9, 10]
+
+
 def test_shingle_sets_hold_each_distinct_shingle_once():
     texts = ["", "  ", "a", "A b", "a b c d e a b c d e", "x" * 100 + " y " + "x" * 101,
              "q" * 600_000 + " z", "\ta\nb", "abcdefgh abcdefghi abcdefg", "é" * 4 + " " + "é" * 5]
