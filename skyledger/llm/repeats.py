@@ -13,6 +13,9 @@ run:
 
 So the search for where a repeat ends narrows down step by step, and only
 hashes and counts move between tasks, never the passages themselves.
+
+Strings can also be made of words instead of bytes. Everything above then holds
+with a word's hash in the place of a byte.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.texts import PrefixHashes, slices, utf8_texts
+from skyledger.llm.texts import PrefixHashes, slices, utf8_texts, word_hashes
 from skyledger.session import new_work_dir
 
 LENGTH = 400
@@ -34,6 +37,8 @@ GRAM_SHARES = (0.2, 0.9, 1.0)
 # Texts are hashed in chunks that overlap by one string.
 _CHUNK = 1 << 22
 _PLACE_BITS = np.uint64(23)
+# The other ASCII white-space characters turned into spaces.
+_SPACES = bytes(32 if 9 <= b <= 13 else b for b in range(256))
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -69,7 +74,7 @@ def runs(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     return first, last, grams[at], covered
 
 
-def _run_rows(texts: DataFrame, length: int, gram: int) -> DataFrame:
+def _run_rows(texts: DataFrame, length: int, gram: int, words: bool) -> DataFrame:
     """Runs of all texts, or of the ranges of starts in ``ranges`` if there is such a column."""
     ranged = "ranges" in texts.columns
     id_type = texts.schema["id"].dataType.simpleString()
@@ -85,7 +90,7 @@ def _run_rows(texts: DataFrame, length: int, gram: int) -> DataFrame:
             rows, found = [], []
             ranges = part.column(2).to_pylist() if ranged else [None] * part.num_rows
             for row, text in enumerate(utf8_texts(part.column(1))):
-                data = np.frombuffer(text, np.uint8)
+                data = word_hashes(text.translate(_SPACES))[0] if words else np.frombuffer(text, np.uint8)
                 for start, stop in parts(len(data), ranges[row]):
                     low, high, key, covered = runs(data[start:stop], length, gram)
                     rows.append(np.full(len(low), row))
@@ -101,8 +106,8 @@ def _run_rows(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 length: int = LENGTH) -> DataFrame:
-    """Starts of the strings of ``length`` bytes that also start elsewhere.
+                 length: int = LENGTH, words: bool = False) -> DataFrame:
+    """Starts of the strings of ``length`` bytes, or ``words``, that also start elsewhere.
 
     Returns the id with ``low`` and ``high``, the first and last start of a
     run of such strings. Runs may touch. Ids must be unique.
@@ -111,7 +116,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts, repeats = docs, []
     for step, share in enumerate(GRAM_SHARES):
-        found = _run_rows(texts, length, max(1, round(share * length)))
+        found = _run_rows(texts, length, max(1, round(share * length)), words)
         found.write.parquet(f"{folder}/runs-{step}")
         found = docs.sparkSession.read.schema(found.schema).parquet(f"{folder}/runs-{step}")
         distinct = found.groupBy("gram", "covered").agg(
@@ -130,28 +135,27 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return reduce(DataFrame.unionByName, repeats).withColumnRenamed("id", id_col)
 
 
-def _whole_characters(text: bytes, spans: list[dict[str, int]]) -> None:
-    """Widen spans so that they cut no UTF-8 character in two."""
-    for span in spans:
-        while 0 < span["start"] < len(text) and text[span["start"]] & 0xC0 == 0x80:
-            span["start"] -= 1
-        while span["stop"] < len(text) and text[span["stop"]] & 0xC0 == 0x80:
-            span["stop"] += 1
+def _word_bytes(text: bytes, spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Spans of words as spans of bytes, with the white space after each word."""
+    starts = [*word_hashes(text.translate(_SPACES))[1].tolist(), len(text)] if spans else []
+    return [{edge: starts[word] for edge, word in span.items()} for span in spans]
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+                   length: int = LENGTH, words: bool = False) -> DataFrame:
     """Each document without the bytes that repeated strings of ``length`` cover.
 
     All copies lose the passage, the first one too; strings are judged on the
     texts as they came. Returns one row per input row: the id, ``kept``
-    (binary, since a cut may fall inside a character, unless
-    ``whole_characters`` asks to remove such a character too), ``n_bytes`` of
-    the input, and ``removed`` (byte ranges, end excluded, that neither overlap
-    nor touch). Null counts as empty; texts shorter than ``length`` stay whole.
+    (binary, since a cut may fall inside a character), ``n_bytes`` of the
+    input, and ``removed`` (byte ranges, end excluded, that neither overlap nor
+    touch). Null counts as empty; texts shorter than ``length`` stay whole.
+
+    With ``words``, ``length`` counts words between ASCII white space, whose
+    kind and amount do not matter, and only whole words go.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    ranges = find_repeats(docs, id_col, text_col, length).groupBy(F.col(id_col).alias("id")).agg(
+    ranges = find_repeats(docs, id_col, text_col, length, words).groupBy(F.col(id_col).alias("id")).agg(
         F.collect_list(F.struct("low", "high")).alias("ranges"))
     span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
@@ -165,8 +169,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         spans[-1]["stop"] = max(spans[-1]["stop"], high + length)
                     else:
                         spans.append({"start": low, "stop": high + length})
-                if whole_characters:
-                    _whole_characters(text, spans)
+                if words:
+                    spans = _word_bytes(text, spans)
                 edges = [0, *(e for s in spans for e in (s["start"], s["stop"])), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 sizes.append(len(text))

@@ -71,7 +71,7 @@ def powers(base: int, count: int) -> np.ndarray:
 
 
 class PrefixHashes:
-    """Polynomial hashes of all prefixes of a byte string.
+    """Polynomial hashes of all prefixes of a byte string, or of a row of word hashes.
 
     ``spans(starts, ends)`` gives the hash of each substring from two array
     reads; equal substrings have equal hashes wherever they stand.
@@ -79,7 +79,8 @@ class PrefixHashes:
 
     def __init__(self, data: np.ndarray):
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), out=self._sums[1:])
+        values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * powers(_BASE, len(data)), out=self._sums[1:])
         self._back = powers(_BASE_INVERSE, len(data) + 1)
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -149,6 +149,23 @@ def test_repeats_equal_brute_force(spark):
         assert {b for span in row.removed for b in range(span.start, span.stop)} == gone
 
 
+def test_repeated_words_equal_brute_force(spark):
+    rng = random.Random(10)
+    shared = [prose(rng, 15) for _ in range(4)]
+    texts = ["\n".join(rng.choice([prose(rng, 8), rng.choice(shared), "é\t é"]) for _ in range(6))
+             for _ in range(40)] + [None, "", " a" * 30, "short"]
+    length, seen = 12, {}
+    split = [(t or "").split() for t in texts]
+    for words in split:
+        for s in range(len(words) - length + 1):
+            seen[tuple(words[s:s + length])] = seen.get(tuple(words[s:s + length]), 0) + 1
+    for row in repeats.remove_repeats(documents(spark, texts), length=length, words=True).collect():
+        words = split[row.doc_id]
+        gone = {w for s in range(len(words) - length + 1) if seen[tuple(words[s:s + length])] > 1
+                for w in range(s, s + length)}
+        assert row.kept.decode().split() == [w for i, w in enumerate(words) if i not in gone]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(11)
     sounds = {"aa": ["ka", "to", "mi"], "bb": ["schl", "ung", "er"], "cc": ["ción", "ell", "os"]}
