@@ -31,10 +31,12 @@ ENDING_CLASSES = 64
 # Smoothing count of every word.
 ADDED = 0.1
 GENERAL_SHARE = 0.05
-# The first rounds of training read this share of the documents, the last all.
-FIRST_SHARE, FIRST_ROUNDS = 0.05, 8
+# Rounds of training, each over all documents.
+ROUNDS = 9
 _COUNTED_WORDS = 300_000
 _SLICE_BYTES = 8 << 20
+# The same for classes, of which one takes four bytes.
+_CLASS_BYTES = 4 << 20
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -153,19 +155,32 @@ class MarkovScorer:
         return np.append(ids, known + ENDING_CLASSES)
 
 
-def _baum_welch(texts: DataFrame, text_col: str, frequent, model: HiddenMarkov) -> HiddenMarkov:
+def _classes(docs: DataFrame, text_col: str, scorer: MarkovScorer) -> DataFrame:
+    """The classes of each text as 32-bit numbers, so that rounds need no words."""
+    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, 0):
+            yield pa.RecordBatch.from_arrays([pa.array(
+                [shared.value.classes(_words(text)).astype("<i4").tobytes()
+                 for text in utf8_texts(part.column(0))], pa.binary())], ["classes"])
+
+    return docs.select(text_col).mapInArrow(run, "classes binary")
+
+
+def _baum_welch(texts: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
     """One round: expected counts of all partitions, summed class by class."""
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, model))
+    shared = texts.sparkSession.sparkContext.broadcast(model)
     states = len(model.start)
     names = [f"s{k}" for k in range(states)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer, model = shared.value
+        model = shared.value
         # Rows below zero hold starts and moves.
         total = np.zeros((len(model.emits) + states + 1, states))
-        for part in slices(batches, 0, _SLICE_BYTES):
+        for part in slices(batches, 0, _CLASS_BYTES):
             ids, active, _ = _side_by_side(
-                [scorer.classes(_words(text)) for text in utf8_texts(part.column(0))])
+                [np.frombuffer(classes, "<i4") for classes in part.column(0).to_pylist()])
             start, moves, emits = model.expected(ids, active)
             total[0] += start
             total[1:states + 1] += moves
@@ -174,7 +189,7 @@ def _baum_welch(texts: DataFrame, text_col: str, frequent, model: HiddenMarkov)
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), *(pa.array(total[used, k]) for k in range(states))], ["row", *names])
 
-    rows = (texts.select(text_col).mapInArrow(run, "row long, " + ", ".join(f"{n} double" for n in names))
+    rows = (texts.mapInArrow(run, "row long, " + ", ".join(f"{n} double" for n in names))
             .groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).collect())
     total = np.zeros((len(model.emits) + states + 1, states))
     for row in rows:
@@ -191,9 +206,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", state
           frequent_words: int = FREQUENT_WORDS) -> MarkovScorer:
     """Learn word counts and the hidden Markov model from all of ``docs``.
 
-    The first rounds read a fixed share of the documents, chosen by id, and
-    the last one all of them. What the driver gets is bounded by the number of
-    classes and states. A null text is an empty one: it has only its end.
+    What the driver gets is bounded by the number of classes and states. A null
+    text is an empty one: it has only its end.
     """
     folder = new_work_dir(docs.sparkSession, "markov")
     count_words(docs, text_col).write.parquet(f"{folder}/counts")
@@ -210,14 +224,12 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", state
         endings.loc[row.ending] = row.n, row.words
     scorer = MarkovScorer(frequent, np.array([row.n for row in top], np.float64), counts, documents,
                           totals[0] + documents, totals[1] + (documents > 0), endings)
-    shipped = _shipped(scorer)
     model = HiddenMarkov.guess(np.concatenate(
         [scorer.frequent_counts, endings["n"].to_numpy(), [documents]]), states)
-    place = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(10_000))
-    docs.where(place < int(10_000 * FIRST_SHARE)).select(text_col).write.parquet(f"{folder}/first")
-    first = docs.sparkSession.read.parquet(f"{folder}/first")
-    for texts in [first] * FIRST_ROUNDS + [docs]:
-        model = _baum_welch(texts, text_col, shipped, model)
+    _classes(docs, text_col, _shipped(scorer)).write.parquet(f"{folder}/classes")
+    texts = docs.sparkSession.read.parquet(f"{folder}/classes")
+    for _ in range(ROUNDS):
+        model = _baum_welch(texts, model)
     scorer.model = model
     return scorer
 

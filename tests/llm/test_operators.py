@@ -202,6 +202,15 @@ def test_markov_scores_are_exact_and_beat_word_counts(spark):
     assert np.isclose(scales.prod(), chance)
 
 
+def test_markov_states_part_on_few_documents(spark):
+    rng = random.Random(14)
+    texts = [" ".join(f"{kind}{rng.randrange(5)}" for _ in range(60)) for kind in "ab" * 4]
+    scorer = markov.train(documents(spark, texts), states=2)
+    of_a = [i for word, i in scorer.frequent.items() if word.startswith(b"a")]
+    low, high = sorted(scorer.model.emits[of_a].sum(axis=0))
+    assert low < 0.1 and high > 0.9
+
+
 def test_neighbours_reach_most_true_ones(spark):
     rng = np.random.default_rng(15)
     vectors = (rng.normal(size=(20, 16))[rng.integers(20, size=600)] + 0.3 * rng.normal(size=(600, 16))).tolist()
