@@ -79,18 +79,22 @@ def train(labelled: DataFrame, lines_col: str = "lines", roles_col: str = "roles
     """Count states and symbols in transcripts whose lines have known roles.
 
     Each row holds a transcript's lines, and for each line its role and
-    whether it opens a turn. Rows with nulls or unknown roles are left out.
+    whether it opens a turn. Lines without a known role are not counted; rows
+    with a null in place of a line or of all roles are left out.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((STATES, 1 + STATES + SYMBOLS))
         for batch in batches:
             for lines, roles, opens in zip(*(c.to_pylist() for c in batch.columns)):
-                if not lines or None in lines or not set(roles or [None]) <= set(ROLES):
+                if not lines or None in lines or not roles:
                     continue
-                states = np.array([2 * ROLES.index(r) + (not o) for r, o in zip(roles, opens)])
-                total[states[0], 0] += 1
-                np.add.at(total, (states[:-1], 1 + states[1:]), 1)
-                np.add.at(total, (states, 1 + STATES + symbols(lines)), 1)
+                known = np.array([r in ROLES for r in roles])
+                states = np.array([2 * ROLES.index(r) + (not o) if k else 0
+                                   for r, o, k in zip(roles, opens, known)])
+                total[states[0], 0] += known[0]
+                both = known[:-1] & known[1:]
+                np.add.at(total, (states[:-1][both], 1 + states[1:][both]), 1)
+                np.add.at(total, (states[known], 1 + STATES + symbols(lines)[known]), 1)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(total.size)), pa.array(total.ravel())], ["cell", "n"])
 

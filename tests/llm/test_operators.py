@@ -270,6 +270,17 @@ def test_chat_roles_without_markers(spark):
     assert found[2].turns == found[3].turns == [] and found[2].rendered == ""
 
 
+def test_chat_lines_without_a_role_leave_the_others_in_training(spark):
+    rows = [(["User: a", "b", "AI: c"], ["user", None, "assistant"], [True, True, True])]
+    model = chat.train(spark.createDataFrame(rows * 20,
+                                             "lines array<string>, roles array<string>, opens array<boolean>"))
+    user, assistant = (2 * chat.ROLES.index(r) for r in ("user", "assistant"))
+    assert model.start.argmax() == user
+    seen = chat.symbols(rows[0][0])
+    assert model.emits[user].argmax() == seen[0] and model.emits[assistant].argmax() == seen[2]
+    assert np.allclose(model.moves, model.moves[0, 0])  # no two known lines are neighbours
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
