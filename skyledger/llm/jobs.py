@@ -7,6 +7,8 @@ small enough to store and compare between runs.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,13 @@ from skyledger.llm import (
     language,
     markov,
     neighbours,
+    quality,
     repeats,
+    resampling,
     similarity,
     token_counts,
     token_files,
+    vector_codes,
     word_tokens,
 )
 from skyledger.session import new_work_dir
@@ -134,3 +139,25 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"),
                                          F.col("vec_id") % 100 == 0)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all vectors, their errors, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(vector_codes.codebooks_text(codebooks).encode()).hexdigest()
+    return coded.select("vec_id", "code", "error", "label_error",
+                        F.lit(digest).alias("codebooks_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of each document, and whether it keeps to its language's and source's limits."""
+    return quality.judge(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "reasons")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn in favour of those worded like the benchmark."""
+    return resampling.resample(_table(spark, data_dir, "documents"),
+                               _table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
