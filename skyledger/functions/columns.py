@@ -35,11 +35,6 @@ def date_prefix(c: str | Column, n: int) -> Column:
     return F.substring(col(c), 1, n)
 
 
-def is_success(c: str | Column = "success") -> Column:
-    """True only for a known success; an unknown outcome is not a success."""
-    return F.coalesce(col(c) == 1, F.lit(False))
-
-
 def count_successes(c: str | Column = "success") -> Column:
     return F.count_if(col(c) == 1)
 

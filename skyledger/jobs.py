@@ -9,17 +9,19 @@ the session's ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import component_groups
 from skyledger.operators.normalize import flatten
-from skyledger.plans import (analytics, history, integrity, merges, pipeline, reports, sequences,
-                             trends)
+from skyledger.plans import (analytics, audits, flights, history, integrity, merges, pipeline,
+                             reports, sequences, trends, warehouse)
 from skyledger.plans import star as starplan
 from skyledger.sources import raw as rawsrc
 from skyledger.session import new_work_dir
-from skyledger.sources.feeds import read_table
+from skyledger.sources.feeds import landed_before, newest_run, only_run, read_table, without_run
 from skyledger.streaming import launches as launches_stream
 
 
@@ -288,7 +290,7 @@ def payload_launch_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_payload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches linked, directly or through others, by a shared payload id."""
-    latest = history.latest_launch_records(spark, data_dir, ("payloads",))
+    latest = starplan.latest_launches(spark, data_dir, "id", "payloads")
     edges = latest.select(F.col("id").alias("launch_id"),
                           F.explode_outer("payloads").alias("payload"))
     return component_groups(edges, "launch_id", "payload")
@@ -325,13 +327,13 @@ def export_reports(spark: SparkSession, data_dir: str, stamp: str | None = None)
 
 def monthly_launch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches per month for the next twelve months, with a 95% band."""
-    return trends.monthly_launch_forecast(trends.flown_star(spark, data_dir),
+    return trends.monthly_launch_forecast(starplan.flown_star(spark, data_dir),
                                           last_month=trends.last_full_month(spark, data_dir))
 
 
 def monthly_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month with its expected counts, z-scores and an anomaly flag."""
-    return trends.monthly_anomaly_flags(trends.flown_star(spark, data_dir),
+    return trends.monthly_anomaly_flags(starplan.flown_star(spark, data_dir),
                                         last_month=trends.last_full_month(spark, data_dir))
 
 
@@ -395,4 +397,91 @@ def fetch_page_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of first customers flying again within a year, per first-launch cohort."""
-    return analytics.customer_retention(_star(spark, data_dir))
+    return analytics.customer_retention(starplan.flown_star(spark, data_dir))
+
+
+# --- loads, step by step ------------------------------------------------------
+
+def load_newest_run(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Merge one fetch run, by default the newest, into a star that lacks only that run."""
+    root = new_work_dir(spark, "star")
+    run_id = newest_run(spark, data_dir) if run_id is None else run_id
+    # Launches of earlier runs may name payloads that only this run brings.
+    pipeline.merge_landed(spark, without_run(spark, data_dir, run_id), root, check_references=False)
+    return pipeline.merge_landed(spark, only_run(spark, data_dir, run_id), root)
+
+
+def withdraw_run(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Load the star, take one fetch run, by default the newest, back out, and list what changed."""
+    root = new_work_dir(spark, "star")
+    run_id = newest_run(spark, data_dir) if run_id is None else run_id
+    pipeline.merge_landed(spark, data_dir, root, check_references=False)
+    return pipeline.withdraw_run(spark, data_dir, root, run_id)
+
+
+def star_snapshot_diff(spark: SparkSession, data_dir: str,
+                       until: dt.datetime = merges.DEFAULT_CUTOFF) -> DataFrame:
+    """Commit a load of what had landed before ``until``, then one of everything, and compare them."""
+    root = new_work_dir(spark, "star")
+    pipeline.merge_landed(spark, landed_before(data_dir, until), root, check_references=False)
+    earlier = warehouse.newest_snapshot(warehouse.committed(spark, root))
+    pipeline.merge_landed(spark, data_dir, root)
+    later = warehouse.newest_snapshot(warehouse.committed(spark, root))
+    return warehouse.snapshot_diff(spark, root, earlier, later)
+
+
+def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch: records that its load added, changed, found unchanged or outdated, or set aside."""
+    return audits.load_ledger(spark, data_dir, new_work_dir(spark, "ledger"))
+
+
+def yearly_report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of the yearly launch report before and after each load that changed them."""
+    return audits.yearly_report_restatements(spark, data_dir)
+
+
+def profile_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values and extremes of every column of the four star tables."""
+    return audits.profile_star(_star(spark, data_dir))
+
+
+def raw_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that raw records carry, and needed ones that none carries."""
+    return audits.raw_field_inventory(spark, data_dir)
+
+
+def fetch_duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw pages that landed again in the same fetch, and whether they match the first landing."""
+    return flights.fetch_duplicate_pages(spark, data_dir)
+
+
+# --- whole loads, boosters and customers ----------------------------------------
+
+def launch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payload that each launch lists, in the list's order."""
+    return flights.launch_manifest(spark, data_dir, _star(spark, data_dir))
+
+
+def booster_flight_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booster's flights in order, the days between them and their outcomes."""
+    return flights.booster_flight_log(spark, data_dir)
+
+
+def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed launches per stated reason, with the rockets affected and the latest case."""
+    return flights.failure_reasons(spark, data_dir)
+
+
+def rocket_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches per rocket and quarter, beside the rocket's stored cost and stages."""
+    return flights.rocket_cadence(_star(spark, data_dir))
+
+
+def launch_cost_per_kg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a kilogram costs on each rocket, over launches with fully known loads."""
+    return flights.launch_cost_per_kg(spark, data_dir, _star(spark, data_dir))
+
+
+def customer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer once behind its spellings, with all payloads and launches booked."""
+    return flights.customer_directory(spark, data_dir)

@@ -16,8 +16,8 @@ from skyledger.plans.star import Star
 
 def success_rate_by_rocket_year(star: Star) -> DataFrame:
     """Launches, successes and rate per rocket and launch year."""
-    joined = join_dimension(star.fact.select("rocket", "date_utc", "success"),
-                            prefixed(star.rockets, "r", ["id", "name"]), "rocket", "r_id")
+    joined = join_dimension(star.columns("FactLaunch", "rocket", "date_utc", "success"),
+                            prefixed(star.columns("DimRocket", "id", "name"), "r"), "rocket", "r_id")
     return (joined
             .groupBy(F.col("r_id").alias("RocketId"), F.col("r_name").alias("RocketName"),
                      date_prefix("date_utc", 4).alias("Year"))
@@ -27,8 +27,8 @@ def success_rate_by_rocket_year(star: Star) -> DataFrame:
 
 def launchpad_monthly_activity(star: Star) -> DataFrame:
     """Launches and successes per launchpad and month."""
-    joined = join_dimension(star.fact.select("launchpad", "date_utc", "success"),
-                            prefixed(star.launchpads, "lp", ["id", "name", "region"]),
+    joined = join_dimension(star.columns("FactLaunch", "launchpad", "date_utc", "success"),
+                            prefixed(star.columns("DimLaunchpad", "id", "name", "region"), "lp"),
                             "launchpad", "lp_id")
     return (joined
             .groupBy(F.col("lp_id").alias("LaunchpadId"), F.col("lp_name").alias("Launchpad"),
@@ -39,8 +39,8 @@ def launchpad_monthly_activity(star: Star) -> DataFrame:
 
 def payload_mass_by_orbit(star: Star) -> DataFrame:
     """Per stored orbit text of the first payload: launches and mass statistics."""
-    joined = join_dimension(star.fact.select("payload_id"),
-                            prefixed(star.payloads, "p", ["id", "orbit", "mass_kg"]),
+    joined = join_dimension(star.columns("FactLaunch", "payload_id"),
+                            prefixed(star.columns("DimPayload", "id", "orbit", "mass_kg"), "p"),
                             "payload_id", "p_id")
     return (joined.groupBy(F.col("p_orbit").alias("Orbit"))
             .agg(F.count(F.lit(1)).alias("Launches"),
@@ -51,9 +51,9 @@ def payload_mass_by_orbit(star: Star) -> DataFrame:
 
 def customer_launch_counts(star: Star) -> DataFrame:
     """Per first customer of the first payload: launches, outcomes and known mass."""
-    payloads = prefixed(star.payloads.where(F.col("customer").isNotNull()), "p",
-                        ["id", "customer", "mass_kg"])
-    joined = join_dimension(star.fact.select("payload_id", "success"), payloads,
+    payloads = prefixed(star.columns("DimPayload", "id", "customer", "mass_kg")
+                        .where(F.col("customer").isNotNull()), "p")
+    joined = join_dimension(star.columns("FactLaunch", "payload_id", "success"), payloads,
                             "payload_id", "p_id")
     return (joined.groupBy(F.col("p_customer").alias("Customer"))
             .agg(F.count(F.lit(1)).alias("Launches"), count_successes().alias("Successes"),
@@ -63,16 +63,17 @@ def customer_launch_counts(star: Star) -> DataFrame:
                     "TotalPayloadKg"))
 
 
-def _launch_counts(fact: DataFrame, column: str) -> DataFrame:
-    return (fact.where(F.col(column).isNotNull())
+def _launch_counts(star: Star, column: str) -> DataFrame:
+    return (star.columns("FactLaunch", column, "success").where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("_ref"))
             .agg(F.count(F.lit(1)).alias("_launches"), count_successes().alias("_successes")))
 
 
 def rocket_rate_drift(star: Star) -> DataFrame:
     """Each rocket's stored success rate against the rate recomputed from its launches."""
-    counts = _launch_counts(star.fact, "rocket")
-    joined = star.rockets.join(counts, star.rockets["id"] == counts["_ref"], "left")
+    counts = _launch_counts(star, "rocket")
+    rockets = star.columns("DimRocket", "id", "name", "success_rate_pct")
+    joined = rockets.join(counts, rockets["id"] == counts["_ref"], "left")
     launches = F.coalesce("_launches", F.lit(0))
     computed = pct_half_up(F.coalesce("_successes", F.lit(0)), launches)
     return joined.select(
@@ -86,8 +87,9 @@ def rocket_rate_drift(star: Star) -> DataFrame:
 
 def launchpad_count_drift(star: Star) -> DataFrame:
     """Each launchpad's stored counters against counts recomputed from the launches."""
-    counts = _launch_counts(star.fact, "launchpad")
-    joined = star.launchpads.join(counts, star.launchpads["id"] == counts["_ref"], "left")
+    counts = _launch_counts(star, "launchpad")
+    pads = star.columns("DimLaunchpad", "id", "name", "launch_attempts", "launch_successes")
+    joined = pads.join(counts, pads["id"] == counts["_ref"], "left")
     launches = F.coalesce("_launches", F.lit(0)).cast("bigint")
     successes = F.coalesce("_successes", F.lit(0)).cast("bigint")
     return joined.select(
@@ -101,10 +103,11 @@ def launchpad_count_drift(star: Star) -> DataFrame:
 def unused_dimension_rows(star: Star) -> DataFrame:
     """Dimension rows that no launch refers to (only the single payload_id counts)."""
     parts = []
-    for label, dim, column in (("rocket", star.rockets, "rocket"),
-                               ("payload", star.payloads, "payload_id"),
-                               ("launchpad", star.launchpads, "launchpad")):
-        refs = star.fact.where(F.col(column).isNotNull()).select(F.col(column).alias("id")).distinct()
+    for label, table, column in (("rocket", "DimRocket", "rocket"),
+                                 ("payload", "DimPayload", "payload_id"),
+                                 ("launchpad", "DimLaunchpad", "launchpad")):
+        dim = star.columns(table, "id", "name")
+        refs = star.columns("FactLaunch", column).where(F.col(column).isNotNull()).select(F.col(column).alias("id")).distinct()
         unused = dim.select("id", "name").join(refs, on="id", how="left_anti")
         parts.append(unused.select(F.lit(label).alias("dimension"), "id", "name"))
     return reduce(DataFrame.unionByName, parts)
@@ -113,7 +116,7 @@ def unused_dimension_rows(star: Star) -> DataFrame:
 def year_over_year_growth(star: Star) -> DataFrame:
     """Launches per year against the numerically preceding year."""
     year = date_prefix("date_utc", 4)
-    yearly = (star.fact.select(year.alias("Year"))
+    yearly = (star.columns("FactLaunch", "date_utc").select(year.alias("Year"))
               .where(F.col("Year").rlike("^[0-9]{4}$"))
               .groupBy("Year").agg(F.count(F.lit(1)).alias("Launches"))
               .withColumn("_n", F.col("Year").cast("int")))
@@ -126,10 +129,10 @@ def year_over_year_growth(star: Star) -> DataFrame:
 
 def region_orbit_matrix(star: Star) -> DataFrame:
     """Launches and successes per (launch region, first-payload orbit) pair."""
-    joined = join_dimension(star.fact.select("id", "launchpad", "payload_id", "success"),
-                            prefixed(star.launchpads, "lp", ["id", "region"]),
+    joined = join_dimension(star.columns("FactLaunch", "id", "launchpad", "payload_id", "success"),
+                            prefixed(star.columns("DimLaunchpad", "id", "region"), "lp"),
                             "launchpad", "lp_id", "left")
-    joined = join_dimension(joined, prefixed(star.payloads, "p", ["id", "orbit"]),
+    joined = join_dimension(joined, prefixed(star.columns("DimPayload", "id", "orbit"), "p"),
                             "payload_id", "p_id", "left")
     return (joined.groupBy(F.col("lp_region").alias("Region"), F.col("p_orbit").alias("Orbit"))
             .agg(F.count(F.lit(1)).alias("Launches"), count_successes().alias("Successes")))
@@ -142,8 +145,8 @@ def name_key(c: str = "name") -> F.Column:
 
 def duplicate_launch_names(star: Star) -> DataFrame:
     """Mission names held by two or more launches, ignoring case and outer spaces."""
-    named = star.fact.where(F.col("name").isNotNull()).select("id", "name",
-                                                              name_key().alias("NameKey"))
+    named = (star.columns("FactLaunch", "id", "name").where(F.col("name").isNotNull())
+             .withColumn("NameKey", name_key()))
     return (named.groupBy("NameKey")
             .agg(F.count_distinct("id").alias("Launches"),
                  F.count_distinct("name").alias("Variants"))
@@ -152,8 +155,8 @@ def duplicate_launch_names(star: Star) -> DataFrame:
 
 def approx_distinct_customers_per_year(star: Star, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct first customers per launch year (HyperLogLog++)."""
-    joined = join_dimension(star.fact.select("date_utc", "payload_id"),
-                            prefixed(star.payloads, "p", ["id", "customer"]),
+    joined = join_dimension(star.columns("FactLaunch", "date_utc", "payload_id"),
+                            prefixed(star.columns("DimPayload", "id", "customer"), "p"),
                             "payload_id", "p_id", "left")
     return (joined.groupBy(date_prefix("date_utc", 4).alias("Year"))
             .agg(F.count(F.lit(1)).alias("Launches"),
@@ -163,7 +166,7 @@ def approx_distinct_customers_per_year(star: Star, rsd: float = 0.01) -> DataFra
 
 def approx_payload_mass_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
     """Estimated median and 90th percentile of payload mass per stored orbit text."""
-    known = star.payloads.where(F.col("mass_kg").isNotNull())
+    known = star.columns("DimPayload", "orbit", "mass_kg").where(F.col("mass_kg").isNotNull())
     q = F.percentile_approx("mass_kg", [0.5, 0.9], accuracy)
     return (known.groupBy(F.col("orbit").alias("Orbit"))
             .agg(F.count(F.lit(1)).alias("Payloads"), q.alias("_q"))
@@ -173,10 +176,12 @@ def approx_payload_mass_quantiles(star: Star, accuracy: int = 10000) -> DataFram
 
 def first_flight_check(star: Star) -> DataFrame:
     """Each rocket's stored first-flight date against its earliest recorded launch."""
-    first = (star.fact.where(F.col("date_utc").isNotNull() & F.col("rocket").isNotNull())
+    first = (star.columns("FactLaunch", "date_utc", "rocket")
+             .where(F.col("date_utc").isNotNull() & F.col("rocket").isNotNull())
              .groupBy(F.col("rocket").alias("_ref"))
              .agg(F.min(date_prefix("date_utc", 10)).alias("FirstLaunchDate")))
-    joined = star.rockets.join(first, star.rockets["id"] == first["_ref"], "left")
+    rockets = star.columns("DimRocket", "id", "name", "first_flight")
+    joined = rockets.join(first, rockets["id"] == first["_ref"], "left")
     status = (F.when(F.col("FirstLaunchDate").isNull(), F.lit("no_launches"))
               .when(F.col("first_flight").isNull(), F.lit("missing"))
               .when(F.col("first_flight") > F.col("FirstLaunchDate"), F.lit("after_first_launch"))
@@ -196,10 +201,10 @@ def pad_launch_gaps(star: Star) -> DataFrame:
     """
     text = date_prefix("date_utc", 10)
     parsed = F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-    dated = (star.fact.where(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+    dated = (star.columns("FactLaunch", "date_utc", "launchpad").where(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
              .select("launchpad", parsed.alias("day"))
              .where(F.col("day").isNotNull()))
-    joined = join_dimension(dated, prefixed(star.launchpads, "lp", ["id", "name"]),
+    joined = join_dimension(dated, prefixed(star.columns("DimLaunchpad", "id", "name"), "lp"),
                             "launchpad", "lp_id")
     days = joined.select("lp_id", "lp_name", "day").distinct()
     w = Window.partitionBy("lp_id").orderBy("day")
@@ -216,22 +221,25 @@ def customer_retention(star: Star, within_days: int = 365) -> DataFrame:
     """Per cohort (year of a customer's first launch): customers, and how many
     fly again within ``within_days`` of their first launch.
 
-    Customers are the first customers of first payloads, compared exactly.
+    Customers whose first launch is less than that before the last recorded one
+    don't count yet. Customers are the first customers of first payloads, compared exactly.
     Only launches whose date text starts with a valid calendar date count.
     After distinct (customer, day) pairs a customer has at most one row per
     calendar day, so the per-customer window is bounded by the calendar.
     """
     text = date_prefix("date_utc", 10)
     day = F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-    dated = (star.fact.where(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+    dated = (star.columns("FactLaunch", "date_utc", "payload_id").where(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
              .select("payload_id", day.alias("day")).where(F.col("day").isNotNull()))
-    payloads = prefixed(star.payloads.where(F.col("customer").isNotNull()), "p", ["id", "customer"])
+    payloads = prefixed(star.columns("DimPayload", "id", "customer")
+                        .where(F.col("customer").isNotNull()), "p")
     days = (join_dimension(dated, payloads, "payload_id", "p_id")
             .select(F.col("p_customer").alias("customer"), "day").distinct())
+    last_day = days.agg(F.max("day")).first()[0]
     w = Window.partitionBy("customer").orderBy("day")
     firsts = (days.withColumn("n", F.row_number().over(w))
               .withColumn("next_day", F.lead("day").over(w))
-              .where(F.col("n") == 1))
+              .where((F.col("n") == 1) & (F.date_add("day", within_days) <= F.lit(last_day))))
     returned = F.coalesce(F.datediff("next_day", "day") <= within_days, F.lit(False))
     cohorts = (firsts.groupBy(F.year("day").cast("string").alias("Cohort"))
                .agg(F.count(F.lit(1)).alias("Customers"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.model import FACT_VALUE_COLUMNS
 from skyledger.operators.joins import join_dimension, prefixed
 from skyledger.operators.latest import latest_per_key
-from skyledger.plans.star import (FACT_COLUMNS, VERSION, Star, launch_deliveries,
+from skyledger.plans.star import (VERSION, Star, latest_launches, launch_deliveries,
                                   payload_deliveries)
 
 
@@ -61,20 +61,14 @@ def launch_history(spark: SparkSession, data_dir: str) -> DataFrame:
                            *FACT_VALUE_COLUMNS)
 
 
-def latest_launch_records(spark: SparkSession, data_dir: str,
-                          extra: tuple[str, ...]) -> DataFrame:
-    """The latest delivered launch record per id with further delivered fields."""
-    values = [c for c in FACT_COLUMNS if c != "id"] + list(extra)
-    return latest_per_key(launch_deliveries(spark, data_dir, extra), ["id"], VERSION, values)
-
-
 def upcoming_launches(spark: SparkSession, data_dir: str, star: Star) -> DataFrame:
     """Launches whose latest record was still upcoming, with rocket and pad names."""
-    latest = latest_launch_records(spark, data_dir, ("upcoming", "date_precision"))
+    latest = latest_launches(spark, data_dir, "id", "name", "date_utc", "rocket", "launchpad",
+                             "upcoming", "date_precision")
     ahead = latest.where(F.coalesce(F.col("upcoming"), F.lit(False)))
-    joined = join_dimension(ahead, prefixed(star.rockets, "r", ["id", "name"]),
+    joined = join_dimension(ahead, prefixed(star.columns("DimRocket", "id", "name"), "r"),
                             "rocket", "r_id", "left")
-    joined = join_dimension(joined, prefixed(star.launchpads, "lp", ["id", "name"]),
+    joined = join_dimension(joined, prefixed(star.columns("DimLaunchpad", "id", "name"), "lp"),
                             "launchpad", "lp_id", "left")
     return joined.select("id", "name", "date_utc", "date_precision",
                          F.col("r_name").alias("RocketName"), F.col("lp_name").alias("Launchpad"))
@@ -84,7 +78,7 @@ def payload_launch_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads whose own launch field disagrees with the launches' payload lists."""
     payloads = latest_per_key(payload_deliveries(spark, data_dir, ("launch",)), ["id"], VERSION,
                               ["launch"])
-    launches = latest_launch_records(spark, data_dir, ("payloads",)).select(
+    launches = latest_launches(spark, data_dir, "id", "payloads").select(
         F.col("id").alias("_launch_id"), F.col("payloads").alias("_payloads"))
     claimed = payloads.where(F.col("launch").isNotNull())
     joined = claimed.join(launches, claimed["launch"] == launches["_launch_id"], "left")

@@ -57,5 +57,8 @@ def upsert_launches(spark: SparkSession, data_dir: str,
             .where(F.col("fetched_at") >= _cutoff_literal(cutoff)))
     latest = rows.groupBy("id").agg(F.max(F.struct(*VERSION)).alias("latest")).select(
         "id", *(F.col(f"latest.{c}").alias(c) for c in VERSION))
-    batch = rows.join(latest, on=["id", *VERSION], how="left_semi")
+    # Null ids stay in the batch, so that the merge refuses it.
+    latest = latest.select(*[F.col(c).alias(f"latest_{c}") for c in latest.columns])
+    newest = [F.col(c).eqNullSafe(F.col(f"latest_{c}")) for c in ("id", *VERSION)]
+    batch = rows.join(latest, newest, how="left_semi")
     return merge.upsert(target, batch.select(*FACT_COLUMNS), "id")

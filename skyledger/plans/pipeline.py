@@ -1,17 +1,18 @@
 """The whole ingest and the report run.
 
-``load_star`` merges every fetch of the four collections that is new, or of
-which more records have landed since it was merged, into the stored star. All checks run before anything is written: conflicting or
-null ids within a fetch refuse the load, and so does a fact reference that
-matches no dimension row after the dimensions are merged. Dimensions and
-fact are written as new snapshots and published together with the fetch
-ledger by one manifest commit, so a stopped load leaves the previous star
-current, and a restart merges exactly the fetches not yet committed. The
-merge keeps the latest delivery per id, so reruns and late, older fetches
-never change the result.
-
-``run_reports`` runs the catalog over a loaded star, going on past
-failures, and ``export_reports`` writes each non-empty result.
+``merge_landed`` merges every fetch of the four collections that is new, or of
+which more has landed since it was merged, into the stored star. All checks run
+before anything is written: conflicting or null ids within a fetch refuse the
+load, and so does a fact reference that would match no dimension row after it.
+Only the buckets with ids that these fetches deliver are rewritten. Tables,
+fetch ledger and set-aside rows are published together by one commit, so a
+stopped load leaves the previous star current, and a restart merges exactly the
+fetches not yet committed. The latest delivery per id wins, so reruns and late,
+older fetches never change the result.
+
+``withdraw_run`` takes a fetch run back out. ``run_reports`` runs the catalog
+over a loaded star, going on past failures, and ``export_reports`` writes each
+non-empty result.
 """
 
 from __future__ import annotations
@@ -23,132 +24,206 @@ from collections import OrderedDict
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import model
 from skyledger.operators.latest import latest_per_key
-from skyledger.operators.quality import dangling_references, row_counts
+from skyledger.operators.quality import dangling_references
 from skyledger.plans import integrity, star as starplan, warehouse
 from skyledger.plans.reports import CATALOG
+from skyledger.sources import raw as rawsrc
+from skyledger.sources.feeds import Landing, only_fetches, read_table, run_fetches, without_run
 
-DELIVERIES = {
-    "DimRocket": starplan.rocket_deliveries,
-    "DimPayload": starplan.payload_deliveries,
-    "DimLaunchpad": starplan.launchpad_deliveries,
-    "FactLaunch": starplan.launch_deliveries,
-}
+MERGE_SCHEMA = ("table_name string, rows_before bigint, rows_inserted bigint, rows_updated bigint,"
+                " rows_after bigint")
 
 
 class LoadRefused(RuntimeError):
-    """A load that would break a key; nothing was written."""
+    """A load that would break a key; no table was written."""
 
 
 def _describe(rows, columns) -> str:
     return "; ".join(", ".join(f"{c}={r[c]!r}" for c in columns) for r in rows)
 
 
-def _of_fetches(deliveries: DataFrame, fetches: DataFrame, collection: str) -> DataFrame:
-    wanted = fetches.where(F.col("collection") == collection).select("fetch_id")
-    return deliveries.join(wanted, on="fetch_id", how="left_semi")
-
-
-def _refusal(violations: DataFrame, root: str, what: str) -> LoadRefused | None:
-    """Store all violations under ``root``; the error names their number, place
-    and a few examples. None when there are no violations."""
+def _refuse_if_any(violations: DataFrame, root: str, what: str) -> None:
+    """Store all violations under ``root`` and raise, naming their number, place
+    and a few examples. Nothing happens when there are none."""
     path = os.path.join(root, "_refused", uuid.uuid4().hex)
     violations.write.parquet(path)
     stored = violations.sparkSession.read.schema(violations.schema).parquet(path)
     total = stored.count()
-    if not total:
-        return None
-    return LoadRefused(f"{what} ({total} in {path}): " + _describe(stored.take(20), stored.columns))
+    if total:
+        raise LoadRefused(f"{what} ({total} in {path}): " + _describe(stored.take(20), stored.columns))
+
+
+def _landed_fetches(spark: SparkSession, landing: str | Landing) -> DataFrame:
+    """Feed rows and raw responses landed per (collection, fetch_id); no body is parsed."""
+    parts = [read_table(spark, landing, table).select(F.lit(collection).alias("collection"), "fetch_id")
+             for collection, table in model.COLLECTION_FEEDS.items()]
+    parts.append(read_table(spark, landing, "raw_responses")
+                 .select(F.col("endpoint").alias("collection"), "fetch_id"))
+    return (reduce(DataFrame.unionByName, parts).groupBy("collection", "fetch_id")
+            .agg(F.count(F.lit(1)).alias("landed")))
+
+
+def _values(table: str) -> list[str]:
+    return [c for c in model.names(model.STAR_TABLES[table]) if c != "id"]
+
+
+def _stored_columns(table: str) -> list[str | Column]:
+    return ["id", *_values(table), F.col("fetched_at").alias("_fetched_at"),
+            F.col("fetch_id").alias("_fetch_id")]
+
+
+def _touched(rows: DataFrame, buckets: int) -> list[int]:
+    return [r["b"] for r in rows.select(warehouse.bucket_of(buckets).alias("b")).distinct().collect()]
+
 
+def _merged(stored: DataFrame | None, fresh: DataFrame, table: str) -> DataFrame:
+    """The newest of stored and fresh rows per id; ``_before`` has the stored values."""
+    values = _values(table)
+    before = F.struct(*values)
+    if stored is None:
+        return fresh.withColumn("_before", F.when(F.lit(False), before))
+    both = (stored.withColumnsRenamed({"_fetched_at": "fetched_at", "_fetch_id": "fetch_id"})
+            .withColumn("_before", before))
+    both = both.unionByName(fresh.select("id", *values, *model.VERSION_COLUMNS), allowMissingColumns=True)
+    return both.groupBy("id").agg(
+        F.max(F.struct(*model.VERSION_COLUMNS, *values)).alias("_best"),
+        F.max("_before").alias("_before")).select("id", "_best.*", "_before")
 
-def load_star(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
-    """Merge every fetch under ``landing_dir`` that is new or has grown into the star at ``root``.
 
-    Returns ``(table_name, row_count)`` for the four star tables as committed.
-    When a key check fails, the violations are stored under ``root`` and
-    :class:`LoadRefused` is raised; no table is written.
+def merge_landed(spark: SparkSession, landing: str | Landing, root: str,
+                 check_references: bool = True) -> DataFrame:
+    """Merge every fetch in ``landing`` that is new or has grown into the star at ``root``.
+
+    Returns a row per star table: its rows before and after, the ids inserted
+    and the earlier rows with a changed value. When a check fails, the violations
+    are stored under ``root``, :class:`LoadRefused` is raised and no table is
+    written. Without ``check_references``, facts may refer to rows that a later
+    load brings.
     """
-    snapshots = warehouse.create_star_tables(spark, root)
-    merged = warehouse.ledger(spark, root, snapshots)
-    snapshot = max(snapshots.values(), default=0) + 1
-
-    versions = integrity.delivered_versions(spark, landing_dir)
-    # One pass over every delivery, grouped per (collection, fetch, id).
-    # A key has two versions exactly when its smallest and largest digest
-    # differ, which a plain hash aggregate answers; it also yields the list of
-    # fetches this load merges.
-    per_key = (versions
-               .groupBy("collection", "fetch_id", "id")
-               .agg(F.min("version.h64").alias("_lo64"), F.max("version.h64").alias("_hi64"),
-                    F.min("version.h32").alias("_lo32"), F.max("version.h32").alias("_hi32"),
-                    F.count(F.lit(1)).alias("n"))
-               .persist())
-    # A failed page may be fetched again after its fetch was merged; the fetch
-    # then has more records than the ledger says, and is merged as a whole.
-    fetches = (per_key.groupBy("collection", "fetch_id").agg(F.sum("n").alias("records"))
-               .join(merged.select("collection", "fetch_id", "records"),
-                     on=["collection", "fetch_id", "records"], how="left_anti").persist())
-    conflicting = per_key.where(F.col("id").isNull() | (F.col("_lo64") != F.col("_hi64"))
-                                | (F.col("_lo32") != F.col("_hi32")))
-    refusal = _refusal(conflicting.join(fetches, on=["collection", "fetch_id"], how="left_semi")
-                       .select("collection", "fetch_id", "id"), root,
-                       "fetches deliver null or conflicting ids")
-    if refusal:
-        per_key.unpersist()
-        fetches.unpersist()
-        raise refusal
-    if snapshots and fetches.isEmpty():
-        # Every landed fetch is already merged: the committed star is current.
-        per_key.unpersist()
-        fetches.unpersist()
-        return _counts(spark, root)
-
-    new_tables: dict[str, DataFrame] = {}
-    for table, collection in model.STAR_SOURCES.items():
-        columns = model.names(model.STAR_TABLES[table])
-        fresh = _of_fetches(DELIVERIES[table](spark, landing_dir), fetches, collection)
-        stored = (warehouse.read_stored(spark, root, table, snapshots)
-                  .withColumnRenamed("_fetched_at", "fetched_at")
-                  .withColumnRenamed("_fetch_id", "fetch_id"))
-        combined = stored.unionByName(fresh.select(*columns, *model.VERSION_COLUMNS))
-        latest = latest_per_key(combined, ["id"], model.VERSION_COLUMNS,
-                                [c for c in columns if c != "id"])
-        # Computed once: the key check and the write both read it. The plan is
-        # deterministic, so partitions lost with an executor recompute identically.
-        new_tables[table] = latest.persist()
-
-    dims = {column: new_tables[table] for column, table in model.FACT_REFERENCES.items()}
-    refusal = _refusal(dangling_references(new_tables["FactLaunch"], "id", dims), root,
-                       "fact references match no dimension row")
-    if refusal:
-        for df in [*new_tables.values(), per_key, fetches]:
+    tables = warehouse.create_star_tables(spark, root)
+    merged = warehouse.ledger(spark, root, tables)
+    snapshot = warehouse.newest_snapshot(tables) + 1
+    # A failed page may be fetched again after its fetch was merged; more has
+    # then landed than the ledger says, and the fetch is merged as a whole.
+    fetches = _landed_fetches(spark, landing).join(
+        merged.select("collection", "fetch_id", "landed"),
+        on=["collection", "fetch_id", "landed"], how="left_anti").persist()
+    cached = [fetches]
+    try:
+        if fetches.isEmpty():  # the committed star is current
+            return _merge_report(spark, tables, tables, {})
+        new = only_fetches(landing, fetches)
+        _refuse_if_any(integrity.check_primary_key(spark, new).select("collection", "fetch_id", "id"),
+                       root, "fetches deliver null or conflicting ids")
+
+        rows: dict[str, DataFrame] = {}
+        touched: dict[str, list[int]] = {}
+        after: dict[str, DataFrame] = {}
+        for table in model.STAR_SOURCES:
+            fresh = latest_per_key(starplan.DELIVERED[table](spark, new), ["id"], model.VERSION_COLUMNS,
+                                   _values(table)).persist()
+            # Computed once: the key check, the counts and the write all read it.
+            touched[table] = _touched(fresh, tables[table].buckets)
+            cached.append(fresh)
+            if tables[table].row_count:
+                stored = warehouse.read_stored(spark, root, table, tables, touched[table])
+                rows[table] = _merged(stored, fresh, table).persist()
+                cached.append(rows[table])
+            else:
+                rows[table] = _merged(None, fresh, table)
+            rest = set(tables[table].files) - set(touched[table])
+            after[table] = rows[table].drop("_before").unionByName(
+                warehouse.read_stored(spark, root, table, tables, rest).withColumnsRenamed(
+                    {"_fetched_at": "fetched_at", "_fetch_id": "fetch_id"}))
+        if check_references:
+            dims = {column: after[table] for column, table in model.FACT_REFERENCES.items()}
+            _refuse_if_any(dangling_references(after["FactLaunch"], "id", dims), root,
+                           "fact references match no dimension row")
+
+        written, changes = {}, {}
+        for table in model.STAR_SOURCES:  # dimensions first, then the fact
+            changed = ~F.col("_before").eqNullSafe(F.struct(*_values(table)))
+            changes[table] = rows[table].agg(
+                F.count_if(F.col("_before").isNull()),
+                F.count_if(F.col("_before").isNotNull() & changed)).first()
+            if touched[table]:
+                written[table] = warehouse.write_buckets(
+                    rows[table].select(*_stored_columns(table)), root, table, tables[table].buckets,
+                    touched[table], snapshot)
+        _write_ledger(merged.join(fetches, on=["collection", "fetch_id"], how="left_anti").unionByName(
+            fetches.withColumn("snapshot", F.lit(snapshot).cast("bigint"))), root, snapshot, written)
+        written[warehouse.SET_ASIDE] = warehouse.write_log(
+            rawsrc.quarantine(read_table(spark, new, "raw_responses")), root, warehouse.SET_ASIDE,
+            snapshot, snapshot)
+        warehouse.commit(spark, root, written)
+        return _merge_report(spark, tables, warehouse.committed(spark, root), changes)
+    finally:
+        for df in cached:
             df.unpersist()
-        raise refusal
-
-    published = {}
-    for table in model.STAR_SOURCES:  # dimensions first, then the fact
-        columns = model.names(model.STAR_TABLES[table])
-        stored = new_tables[table].select(*columns, F.col("fetched_at").alias("_fetched_at"),
-                                          F.col("fetch_id").alias("_fetch_id"))
-        warehouse.write_snapshot(stored, root, table, snapshot)
-        published[table] = snapshot
-    ledger = merged.join(fetches, on=["collection", "fetch_id"], how="left_anti").unionByName(
-        fetches.withColumn("snapshot", F.lit(snapshot).cast("bigint")))
-    warehouse.write_ledger(ledger, root, snapshot)
-    published[warehouse.LEDGER] = snapshot
-    warehouse.commit(spark, root, published)
-    for df in [*new_tables.values(), per_key, fetches]:
-        df.unpersist()
-    return _counts(spark, root)
-
-
-def _counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row count (distinct ids) of each committed star table, in load order."""
-    return row_counts({t: warehouse.read_table(spark, root, t) for t in model.STAR_SOURCES})
+
+
+def _write_ledger(fetches: DataFrame, root: str, snapshot: int, written: dict) -> None:
+    written[warehouse.LEDGER] = warehouse.write_log(
+        fetches.select("collection", "fetch_id", "snapshot", "landed").coalesce(1), root,
+        warehouse.LEDGER, 0, snapshot)
+
+
+def _merge_report(spark: SparkSession, before: dict, after: dict, changes: dict) -> DataFrame:
+    return spark.createDataFrame(
+        [(t, before[t].row_count, *changes.get(t, (0, 0)), after[t].row_count)
+         for t in model.STAR_SOURCES], MERGE_SCHEMA)
+
+
+def load_star(spark: SparkSession, landing: str | Landing, root: str) -> DataFrame:
+    """Merge all landed fetches; returns ``(table_name, row_count)`` of the committed tables."""
+    return merge_landed(spark, landing, root).select("table_name", F.col("rows_after").alias("row_count"))
+
+
+def withdraw_run(spark: SparkSession, landing: str | Landing, root: str, run_id: int) -> DataFrame:
+    """Take all fetches of a run back out of the star at ``root``.
+
+    Rows that the run brought fall back to the newest delivery of other runs
+    that ``landing`` holds, or go when there is none. Returns ``table_name``,
+    ``id`` and ``action``: ``removed``, or ``reverted`` if a value differs.
+    Facts may be left with unresolved references. The run is also struck from
+    the ledger, so the next load merges it again and restores the star.
+    """
+    tables = warehouse.create_star_tables(spark, root)
+    run = run_fetches(spark, landing, run_id).withColumnRenamed("fetch_id", "_fetch_id")
+    others = without_run(spark, landing, run_id)
+    snapshot = warehouse.newest_snapshot(tables) + 1
+    work = os.path.join(root, "_withdrawn", uuid.uuid4().hex)
+    written, parts = {}, []
+    for table in model.STAR_SOURCES:
+        values, count = _values(table), tables[table].buckets
+        brought = (warehouse.read_stored(spark, root, table, tables).join(run, "_fetch_id", "left_semi")
+                   .select("id", F.struct(*values).alias("_before")))
+        left = starplan.DELIVERED[table](spark, others).join(brought.select("id"), "id", "left_semi")
+        older = latest_per_key(left, ["id"], model.VERSION_COLUMNS, values).withColumn("_found", F.lit(True))
+        action = (F.when(F.col("_found").isNull(), "removed")
+                  .when(~F.col("_before").eqNullSafe(F.struct(*values)), "reverted"))
+        changes = brought.join(older, "id", "left").withColumn("action", action).drop("_before")
+        # Stored once: the new files and the report are made from the same rows.
+        changes.write.parquet(os.path.join(work, table))
+        changes = spark.read.schema(changes.schema).parquet(os.path.join(work, table))
+        touched = _touched(changes, count)
+        if touched:
+            kept = warehouse.read_stored(spark, root, table, tables, touched).join(
+                changes.select("id"), "id", "left_anti")
+            written[table] = warehouse.write_buckets(
+                kept.unionByName(changes.where("_found").select(*_stored_columns(table))),
+                root, table, count, touched, snapshot)
+        parts.append(changes.where(F.col("action").isNotNull())
+                     .select(F.lit(table).alias("table_name"), "id", "action"))
+    _write_ledger(warehouse.ledger(spark, root, tables).join(
+        run.withColumnRenamed("_fetch_id", "fetch_id"), "fetch_id", "left_anti"), root, snapshot, written)
+    warehouse.commit(spark, root, written)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stored_star(spark: SparkSession, root: str) -> starplan.Star:

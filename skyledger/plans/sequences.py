@@ -17,9 +17,9 @@ ORDER = ["date_utc", "id"]
 
 
 def _rocket_launches(star: Star) -> DataFrame:
-    fact = star.fact.where(F.col("date_utc").isNotNull()).select("id", "date_utc", "rocket",
-                                                                  "success")
-    joined = join_dimension(fact, prefixed(star.rockets, "r", ["id", "name"]), "rocket", "r_id")
+    fact = star.columns("FactLaunch", "id", "date_utc", "rocket", "success").where(
+        F.col("date_utc").isNotNull())
+    joined = join_dimension(fact, prefixed(star.columns("DimRocket", "id", "name"), "r"), "rocket", "r_id")
     return joined.select("id", "date_utc", F.col("r_id").alias("rocket_id"),
                          F.col("r_name").alias("rocket_name"), "success")
 

@@ -9,7 +9,7 @@ whole, nulls included, and an id once delivered never disappears.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from skyledger import model
 from skyledger.functions.columns import first_element, outcome_flag
 from skyledger.operators.latest import latest_per_key
 from skyledger.sources import raw as rawsrc
-from skyledger.sources.feeds import read_table
+from skyledger.sources.feeds import Landing, read_table
 
 VERSION = model.VERSION_COLUMNS
 FACT_COLUMNS = model.names(model.FACT_LAUNCH)
@@ -67,37 +67,52 @@ def normalize_launchpads(feed: DataFrame) -> DataFrame:
 # Raw pages reshaped to the same columns (one row per loadable record)
 
 
-def _text_list(record, name: str):
-    """A JSON array field as a list of its text elements (others read null)."""
+def _text_list(record, name: str, member: str | None = None):
+    """A JSON array field as a list of its text elements (others read null).
+
+    With ``member``, the elements are objects, and the texts are that field's.
+    """
     items = F.try_variant_get(F.try_variant_get(record, f"$.{name}", "variant"),
                               "$", "array<variant>")
+    if member:
+        items = F.transform(items, lambda v: F.try_variant_get(v, f"$.{member}", "variant"))
     return F.transform(items, lambda v: F.when(F.schema_of_variant(v) == "STRING",
                                                F.try_variant_get(v, "$", "string")))
 
 
+# Lists that can be kept whole, and the field that holds each text where a raw
+# record lists objects.
+LAUNCH_LISTS = {"payloads": None, "cores": "core", "failures": "reason"}
+
+
 def parse_launch_responses(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Launch records of usable raw pages, read with a fixed schema.
 
     Columns: response_id, fetch_id, fetched_at, record_index, then the fact
-    columns, then ``extra`` (``upcoming``, ``date_precision`` or ``payloads``,
-    the whole list of text payload ids).
+    columns, then ``extra`` (``upcoming``, ``date_precision``, or one of
+    ``payloads``, ``cores`` and ``failures`` as the whole list of texts).
     """
     recs = rawsrc.records(raw, "launches")
     recs = rawsrc.read_fields(recs, {k: v for k, v in rawsrc.LAUNCH_FIELDS.items()
                                      if k not in ("payloads",)})
     recs = recs.withColumn("payload_id", rawsrc.read_first_text(F.col("record"), "payloads"))
-    if "payloads" in extra:
-        recs = recs.withColumn("payloads", _text_list(F.col("record"), "payloads"))
+    for name in LAUNCH_LISTS.keys() & extra:
+        recs = recs.withColumn(name, _text_list(F.col("record"), name, LAUNCH_LISTS[name]))
     recs = recs.withColumn("success", outcome_flag("success"))
     return recs.select("response_id", "fetch_id", "fetched_at", "record_index",
                        *FACT_COLUMNS, *extra)
 
 
 def parse_payload_responses(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Payload records of usable raw pages, read with a fixed schema."""
+    """Payload records of usable raw pages, read with a fixed schema.
+
+    ``extra`` may name ``launch``, or ``customers`` for the whole list of texts.
+    """
     recs = rawsrc.records(raw, "payloads")
     recs = rawsrc.read_fields(recs, rawsrc.PAYLOAD_FIELDS)
     recs = recs.withColumnRenamed("customers", "customer")
+    if "customers" in extra:
+        recs = recs.withColumn("customers", _text_list(F.col("record"), "customers"))
     return recs.select("response_id", "fetch_id", "fetched_at", "record_index",
                        *PAYLOAD_COLUMNS, *extra)
 
@@ -166,6 +181,12 @@ def dim_launchpad(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(launchpad_deliveries(spark, data_dir), LAUNCHPAD_COLUMNS)
 
 
+DELIVERED = {
+    "FactLaunch": launch_deliveries, "DimRocket": rocket_deliveries,
+    "DimPayload": payload_deliveries, "DimLaunchpad": launchpad_deliveries,
+}
+
+
 @dataclass(frozen=True)
 class Star:
     """The four star tables as DataFrames."""
@@ -178,8 +199,49 @@ class Star:
         return {"FactLaunch": self.fact, "DimRocket": self.rockets,
                 "DimPayload": self.payloads, "DimLaunchpad": self.launchpads}[name]
 
+    def columns(self, name: str, *columns: str) -> DataFrame:
+        """Some columns of a table; a job should ask for no more than it uses."""
+        return self.table(name).select(*columns)
+
+
+@dataclass(frozen=True)
+class LandedStar(Star):
+    """The star defined over landed deliveries.
+
+    A row is the newest delivery as a whole, so Spark can't tell which of its
+    columns a report needs. Building the table from those columns alone keeps
+    the others out of the scan and the shuffle.
+    """
+    spark: SparkSession
+    landing: str | Landing
+    flown_only: bool = False
+
+    def columns(self, name: str, *columns: str) -> DataFrame:
+        if name == "FactLaunch" and self.flown_only:
+            return _flown(self.spark, self.landing, list(columns))
+        return current(DELIVERED[name](self.spark, self.landing), list(columns))
+
+
+def latest_launches(spark: SparkSession, landing: str | Landing, *columns: str) -> DataFrame:
+    """The latest record per launch: fact columns, ``upcoming``, ``date_precision``, or whole lists."""
+    extra = tuple(c for c in columns if c not in FACT_COLUMNS)
+    return current(launch_deliveries(spark, landing, extra), list(columns))
+
+
+def _flown(spark: SparkSession, landing: str | Landing, columns: list[str]) -> DataFrame:
+    latest = latest_launches(spark, landing, *columns, "upcoming")
+    return latest.where(~F.coalesce("upcoming", F.lit(False))).drop("upcoming")
+
+
+def flown_star(spark: SparkSession, data_dir: str | Landing) -> LandedStar:
+    """The star without launches that were still ahead when last delivered.
+
+    They have no outcome yet, so they would look like failures to a trend.
+    """
+    return replace(build_star(spark, data_dir), fact=_flown(spark, data_dir, FACT_COLUMNS), flown_only=True)
+
 
-def build_star(spark: SparkSession, data_dir: str) -> Star:
+def build_star(spark: SparkSession, data_dir: str | Landing) -> LandedStar:
     """The star defined over every landed delivery under ``data_dir`` (lazy)."""
-    return Star(fact_launch(spark, data_dir), dim_rocket(spark, data_dir),
-                dim_payload(spark, data_dir), dim_launchpad(spark, data_dir))
+    return LandedStar(fact_launch(spark, data_dir), dim_rocket(spark, data_dir),
+                      dim_payload(spark, data_dir), dim_launchpad(spark, data_dir), spark, data_dir)

@@ -8,8 +8,6 @@ Spark's aggregate functions and MLlib, never a driver-side loop over rows.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import count_successes, date_prefix
 from skyledger.operators.joins import join_dimension, prefixed
-from skyledger.plans.star import FACT_COLUMNS, Star, build_star, current, launch_deliveries
+from skyledger.plans.star import Star
 from skyledger.sources.feeds import read_table
 
 FORECAST_SCHEMA = ("YearMonth string, MonthsAhead int, ForecastLaunches double, "
@@ -33,17 +31,6 @@ def _month_text(idx: F.Column) -> F.Column:
     return F.format_string("%04d-%02d", year, month)
 
 
-def flown_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star without launches that were still ahead when last delivered.
-
-    They have no outcome yet, so they would look like failures to a trend.
-    """
-    columns = [*FACT_COLUMNS, "upcoming"]
-    latest = current(launch_deliveries(spark, data_dir, ("upcoming",)), columns)
-    flown = latest.where(~F.coalesce("upcoming", F.lit(False))).drop("upcoming")
-    return replace(build_star(spark, data_dir), fact=flown)
-
-
 def last_full_month(spark: SparkSession, data_dir: str) -> str | None:
     """The last month (``YYYY-MM``) that was over when the newest launches were
     fetched; None if nothing was fetched."""
@@ -58,7 +45,7 @@ def monthly_series(star: Star, last_month: str | None = None) -> DataFrame:
     else to the last with launches: ``idx`` (months since year 0),
     ``YearMonth``, ``TotalLaunches``, ``Successes``."""
     ym = date_prefix("date_utc", 7)
-    counted = (star.fact.where(ym.rlike(MONTH_PATTERN))
+    counted = (star.columns("FactLaunch", "date_utc", "success").where(ym.rlike(MONTH_PATTERN))
                .where(F.lit(True) if last_month is None else ym <= last_month)
                .groupBy(ym.alias("YearMonth"))
                .agg(F.count(F.lit(1)).alias("TotalLaunches"), count_successes().alias("Successes"))
@@ -91,7 +78,7 @@ def monthly_launch_forecast(star: Star, horizon: int = 12,
     # The fit reduces to a handful of scalars (end month, intercept, slope,
     # residual spread); they are fetched as literals rather than joined.
     end = series.agg(F.max("idx")).first()[0]
-    spark = star.fact.sparkSession
+    spark = series.sparkSession
     if end is None:
         return spark.createDataFrame([], FORECAST_SCHEMA)
     window = series
@@ -168,8 +155,8 @@ def monthly_anomaly_flags(star: Star, window: int = 12, threshold: float = 3.5,
 
 def outcome_features(star: Star) -> DataFrame:
     """One row per launch with the model's inputs and its known outcome."""
-    fact = star.fact.select("id", "rocket", "launchpad", "payload_id", "date_utc", "success")
-    joined = join_dimension(fact, prefixed(star.payloads, "p", ["id", "orbit", "mass_kg"]),
+    fact = star.columns("FactLaunch", "id", "rocket", "launchpad", "payload_id", "date_utc", "success")
+    joined = join_dimension(fact, prefixed(star.columns("DimPayload", "id", "orbit", "mass_kg"), "p"),
                             "payload_id", "p_id", "left")
     year = date_prefix("date_utc", 4)
     month = F.substring("date_utc", 6, 2)

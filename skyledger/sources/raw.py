@@ -108,7 +108,7 @@ def _value(body: Column, kind: str) -> Column:
     breaks the pair.
     """
     pair = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), f"array<{kind}>",
-                       {"allowSingleQuotes": "false"})
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return F.when(F.size(pair) == 2, pair[0])
 
 
@@ -179,16 +179,15 @@ def quarantine(raw: DataFrame) -> DataFrame:
               .when(F.col("items").isNull(),
                     F.when(_value(F.col("body"), "variant").isNull(), F.lit("malformed"))
                     .otherwise(F.lit("not_array"))))
-    whole = (parsed.withColumn("reason", reason)
-             .where(F.col("reason").isNotNull())
-             .select("response_id", "fetch_id", "endpoint",
-                     F.lit(None).cast("int").alias("record_index"), "reason"))
-    elements = page_elements(raw.select("response_id", "fetch_id", "endpoint",
-                                        "http_status", "body"))
-    bad = (elements
-           .where(~(_type(F.col("record")).startswith("OBJECT")
-                    & F.coalesce(F.length(_record_id(F.col("record"))) > 0, F.lit(False))))
-           .select("response_id", "fetch_id", "endpoint",
-                   F.col("record_index").cast("int").alias("record_index"),
-                   F.lit("bad_record").alias("reason")))
-    return whole.unionByName(bad)
+
+    def row(index: Column, why: Column) -> Column:
+        return F.struct(index.cast("int").alias("record_index"), why.alias("reason"))
+
+    loadable = lambda v: (_type(v).startswith("OBJECT")
+                          & F.coalesce(F.length(_record_id(v)) > 0, F.lit(False)))
+    bad = F.filter(F.transform("items", lambda v, i: F.when(~loadable(v), row(i, F.lit("bad_record")))),
+                   lambda r: r.isNotNull())
+    return (parsed.withColumn("reason", reason)
+            .withColumn("found", F.when(F.col("reason").isNotNull(),
+                                        F.array(row(F.lit(None), F.col("reason")))).otherwise(bad))
+            .select("response_id", "fetch_id", "endpoint", F.inline("found")))

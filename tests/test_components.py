@@ -61,9 +61,9 @@ def test_random_graph_matches_union_find(spark):
 
 def test_shared_payload_groups_on_landing(spark, data_root):
     from skyledger import jobs
-    from skyledger.plans.history import latest_launch_records
+    from skyledger.plans.star import latest_launches
     data_dir = f"{data_root}/sf0.01"
-    latest = latest_launch_records(spark, data_dir, ("payloads",)).select("id", "payloads").collect()
+    latest = latest_launches(spark, data_dir, "id", "payloads").collect()
     edges = [(r.id, p) for r in latest for p in (r.payloads or [])]
     expected = {m: v for m, v in _union_find(edges).items() if v[1] >= 2}
     got = {r.launch_id: (r.group_id, r.group_size)

@@ -67,12 +67,12 @@ def test_dangling_reference_refuses_the_whole_load(spark, scratch):
     root = os.path.join(scratch, "star")
     pipeline.load_star(spark, _landing(spark, os.path.join(scratch, "ok"),
                                        delivered([_launch("good")], 10)), root)
-    before = warehouse.current_snapshots(spark, root)
+    before = warehouse.committed(spark, root)
     bad = delivered([_launch("bad", rocket="r-unknown")], 11, T0 + dt.timedelta(days=1))
     with pytest.raises(pipeline.LoadRefused, match="r-unknown"):
         pipeline.load_star(spark, _landing(spark, os.path.join(scratch, "bad"),
                                            delivered([_launch("good")], 10) + bad), root)
-    assert warehouse.current_snapshots(spark, root) == before
+    assert warehouse.committed(spark, root) == before
     assert [r.name for r in warehouse.read_table(spark, root, "FactLaunch").collect()] == ["good"]
 
 
@@ -81,7 +81,7 @@ def test_conflicting_records_in_one_fetch_refused(spark, scratch):
     launches = delivered([_launch("x"), _launch("y")], 10)
     with pytest.raises(pipeline.LoadRefused, match="conflicting"):
         pipeline.load_star(spark, _landing(spark, os.path.join(scratch, "l"), launches), root)
-    assert warehouse.current_snapshots(spark, root) == {}
+    assert all(t.row_count == 0 for t in warehouse.committed(spark, root).values())
 
 
 def test_null_reference_is_allowed(spark, scratch):
@@ -92,12 +92,20 @@ def test_null_reference_is_allowed(spark, scratch):
     assert counts["FactLaunch"] == 1
 
 
-def test_restart_after_unfinished_load(spark, scratch):
+def test_restart_after_unfinished_load(spark, scratch, monkeypatch):
     root = os.path.join(scratch, "star")
     landing = _landing(spark, os.path.join(scratch, "l"), delivered([_launch("v1")], 10))
-    # A previous run stopped after writing part of snapshot 1 and never committed it.
-    spark.createDataFrame([("junk",)], "id string").write.parquet(
-        warehouse.snapshot_path(root, "DimRocket", 1))
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        # The run stops after it wrote all files, just before it commits them.
+        warehouse.create_star_tables(spark, root)
+        m.setattr(warehouse, "commit", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            pipeline.load_star(spark, landing, root)
+    assert warehouse.read_table(spark, root, "DimRocket").count() == 0
     pipeline.load_star(spark, landing, root)
     assert [r.name for r in warehouse.read_table(spark, root, "DimRocket").collect()] == ["Alpha"]
 
