@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from skyledger.llm.texts import slices
 
 # Distinct words whose ids one worker keeps.
-MAX_WORDS = 1_400_000
+MAX_WORDS = 500_000
 
 
 class WordTokenizer:
