@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.steps import StoredSteps
 from skyledger.llm.texts import PrefixHashes, slices, utf8_texts, word_hashes
-from skyledger.session import new_work_dir
 
 LENGTH = 400
 # Shares of the length that the filing substrings have, step by step.
@@ -112,19 +112,22 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns the id with ``low`` and ``high``, the first and last start of a
     run of such strings. Runs may touch. Ids must be unique.
     """
-    folder = new_work_dir(docs.sparkSession, "repeats")
+    steps = StoredSteps(docs.sparkSession, "repeats")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts, repeats = docs, []
     for step, share in enumerate(GRAM_SHARES):
-        found = _run_rows(texts, length, max(1, round(share * length)), words)
-        found.write.parquet(f"{folder}/runs-{step}")
-        found = docs.sparkSession.read.schema(found.schema).parquet(f"{folder}/runs-{step}")
-        distinct = found.groupBy("gram", "covered").agg(
-            F.count("*").alias("n"), F.min(F.struct("id", "low", "high")).alias("one"))
-        distinct.write.parquet(f"{folder}/distinct-{step}")
-        distinct = docs.sparkSession.read.schema(distinct.schema).parquet(f"{folder}/distinct-{step}")
-        repeats.append(found.join(distinct.where("n > 1").select("gram", "covered"),
-                                  ["gram", "covered"], "left_semi").select("id", "low", "high"))
+        found = steps.write(_run_rows(texts, length, max(1, round(share * length)), words), f"runs-{step}")
+        steps.drop(f"distinct-{step - 1}")
+        # Most runs have a substring of their own and are done.
+        grams = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+        found = steps.write(found.join(grams, "gram", "left_semi"), f"shared-{step}")
+        steps.drop(f"runs-{step}")
+        distinct = steps.write(found.groupBy("gram", "covered").agg(
+            F.count("*").alias("n"), F.min(F.struct("id", "low", "high")).alias("one")), f"distinct-{step}")
+        repeats.append(steps.write(found.join(
+            distinct.where("n > 1").select("gram", "covered"), ["gram", "covered"], "left_semi")
+            .select("id", "low", "high"), f"repeats-{step}"))
+        steps.drop(f"shared-{step}")
         if share < 1:
             # Different runs with the same substring may share some strings. One
             # of several equal runs stands for them.
@@ -132,6 +135,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             ranges = (distinct.join(several, "gram", "left_semi").select("one.*").groupBy("id")
                       .agg(F.collect_list(F.struct("low", "high")).alias("ranges")))
             texts = docs.join(ranges, "id").select("id", "text", "ranges")
+    steps.drop(f"distinct-{len(GRAM_SHARES) - 1}")
     return reduce(DataFrame.unionByName, repeats).withColumnRenamed("id", id_col)
 
 
