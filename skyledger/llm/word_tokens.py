@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,10 @@ from tokenizers import Tokenizer
 from skyledger.llm.texts import slices
 
 # Distinct words whose ids one worker keeps.
-MAX_WORDS = 500_000
+MAX_WORDS = 400_000
+_ENCODED_WORDS = 5_000
+# Text that is split into words at a time; a word takes ten times its letters.
+_SLICE_BYTES = 1 << 20
 
 
 class WordTokenizer:
@@ -40,10 +44,11 @@ class WordTokenizer:
         unknown = set().union(*split).difference(self._ids)
         for word in unknown & self._old.keys():
             self._ids[word] = self._old[word]
-        new = list(unknown.difference(self._ids))
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(
-                new, add_special_tokens=False)):
-            self._ids[word] = array("I", encoding.ids).tobytes()
+        # An encoding holds much more than the ids, so few exist at a time.
+        for new in batched(unknown.difference(self._ids), _ENCODED_WORDS):
+            for word, encoding in zip(new, self._tokenizer.encode_batch_fast(
+                    list(new), add_special_tokens=False)):
+                self._ids[word] = array("I", encoding.ids).tobytes()
         return [b"".join(map(self._ids.__getitem__, words)) for words in split]
 
 
@@ -81,7 +86,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _tokenizer_for(shared.value).encode
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=_SLICE_BYTES):
             ids = encode([text or "" for text in part.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([packed + end for packed in ids], pa.binary())],
