@@ -37,6 +37,8 @@ _COUNTED_WORDS = 300_000
 _SLICE_BYTES = 8 << 20
 # The same for classes, of which one takes four bytes.
 _CLASS_BYTES = 4 << 20
+# Classes whose counts travel together.
+_BLOCK_CLASSES = 4096
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -168,16 +170,35 @@ def _classes(docs: DataFrame, text_col: str, scorer: MarkovScorer) -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "classes binary")
 
 
+def _summed(blocks: DataFrame) -> DataFrame:
+    """The sum of all packed arrays (float32) with the same ``block``, as float64."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = np.frombuffer(packed, "<f4")
+                sums[block] = sums.get(block, 0) + counts.astype(np.float64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(sums.keys(), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
+            ["block", "counts"])
+
+    return blocks.repartition("block").mapInArrow(run, "block int, counts binary")
+
+
 def _baum_welch(texts: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
-    """One round: expected counts of all partitions, summed class by class."""
+    """One round: expected counts of all partitions, summed block by block.
+
+    A task sends its counts packed, so their size depends on the number of
+    classes and states alone.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
     states = len(model.start)
-    names = [f"s{k}" for k in range(states)]
+    size = len(model.emits) + states + 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        # Rows below zero hold starts and moves.
-        total = np.zeros((len(model.emits) + states + 1, states))
+        # The first rows hold starts and moves.
+        total = np.zeros((size, states))
         for part in slices(batches, 0, _CLASS_BYTES):
             ids, active, _ = _side_by_side(
                 [np.frombuffer(classes, "<i4") for classes in part.column(0).to_pylist()])
@@ -185,15 +206,16 @@ def _baum_welch(texts: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
             total[0] += start
             total[1:states + 1] += moves
             total[states + 1:] += emits
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), *(pa.array(total[used, k]) for k in range(states))], ["row", *names])
-
-    rows = (texts.mapInArrow(run, "row long, " + ", ".join(f"{n} double" for n in names))
-            .groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).collect())
-    total = np.zeros((len(model.emits) + states + 1, states))
-    for row in rows:
-        total[row[0]] = row[1:]
+        if total.any():
+            blocks = [total[at:at + _BLOCK_CLASSES].astype("<f4").tobytes() for at in range(0, size, _BLOCK_CLASSES)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
+
+    total = np.zeros((size, states))
+    for row in _summed(texts.mapInArrow(run, "block int, counts binary")).collect():
+        at = row.block * _BLOCK_CLASSES
+        total[at:at + _BLOCK_CLASSES] = np.frombuffer(row["counts"]).reshape(-1, states)
+    shared.destroy()
     start, moves, emits = total[0] + ADDED, total[1:states + 1] + ADDED, total[states + 1:]
     # Each state keeps a share of the general frequencies, for what it never emitted.
     general = emits.sum(axis=1, keepdims=True) + ADDED
