@@ -21,18 +21,18 @@ member, not one per pair.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.steps import StoredSteps
 from skyledger.llm.texts import LOWER_WORDS, mix, slices, utf8_texts, word_hashes
 from skyledger.operators.components import component_labels
-from skyledger.session import new_work_dir
 
 # Number of shingles that count as frequent; their list goes to every task.
 FREQUENT_SHINGLES = 1 << 17
@@ -235,9 +235,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 
 
 def _linked(buckets: DataFrame, docs: DataFrame, size: int, percent: int,
-            written: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+            steps: StoredSteps) -> DataFrame:
     """The smallest node (``component``) linked with each node that has links."""
-    texts = written(docs.join(buckets.select(F.col("node").alias("id")).distinct(), "id",
+    texts = steps.write(docs.join(buckets.select(F.col("node").alias("id")).distinct(), "id",
                               "left_semi"), "texts")
     waiting = buckets.withColumn("component", F.col("node"))
     links = tested = None
@@ -250,10 +250,11 @@ def _linked(buckets: DataFrame, docs: DataFrame, size: int, percent: int,
         # many; a bucket with fewer members than that is done.
         several = LEADERS_GROW ** turn
         chosen = F.pmod(F.xxhash64("node", "signature"), F.ceil(F.col("m") / several)) == 0
-        waiting = written(waiting.join(mixed.select("signature", "m", "first"), "signature").select(
+        waiting = steps.write(waiting.join(mixed.select("signature", "m", "first"), "signature").select(
             "signature", "node", "n", "component", *_PARITY,
             ((F.col("node") == F.col("first")) | ((F.lit(turn) > 0) & chosen)).alias("leads")),
             f"waiting-{turn}")
+        steps.drop("buckets", f"waiting-{turn - 1}", f"labels-{turn - 2}")
         if waiting.isEmpty():
             break
         leaders = waiting.where("leads").select(
@@ -270,15 +271,16 @@ def _linked(buckets: DataFrame, docs: DataFrame, size: int, percent: int,
                  .distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = written(pairs, f"pairs-{turn}")
-        found = written(_verified(pairs, texts, size, percent), f"links-{turn}")
+        pairs = steps.write(pairs, f"pairs-{turn}")
+        found = steps.write(_verified(pairs, texts, size, percent), f"links-{turn}")
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
-        labels = written(component_labels(
+        labels = steps.write(component_labels(
             links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), "b")), "a", "b")
             .select(F.col("a").alias("node"), F.col("label").alias("component")), f"labels-{turn}")
         waiting = (waiting.where("not leads").drop("component", "leads").join(labels, "node", "left")
                    .withColumn("component", F.coalesce("component", "node")))
+    steps.drop("texts")
     return buckets.select("node", F.col("node").alias("component")).limit(0) if links is None else labels
 
 
@@ -296,13 +298,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text has no shingles and links with nothing. Ids should be unique; rows
     that share one count as one document, and a null id belongs to no group.
     """
-    folder = new_work_dir(docs.sparkSession, "similarity")
-
-    def written(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return docs.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    found = written(_sets(docs, id_col, text_col, shingle_words), "sets")
+    steps = StoredSteps(docs.sparkSession, "similarity")
+    found = steps.write(_sets(docs, id_col, text_col, shingle_words), "sets")
     sets = found.where("shingle is null").select("id", "n", "digest", *_PARITY)
     frequent = (found.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
                 .orderBy(F.desc("n"), "shingle").limit(frequent_shingles).collect())
@@ -311,20 +308,21 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Equal sets are one node, named by its smallest id.
     firsts = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("node"))
-    nodes = written(sets.join(firsts, "digest", "left").select(
+    nodes = steps.write(sets.join(firsts, "digest", "left").select(
         "id", "n", F.coalesce("node", "id").alias("node"), *_PARITY), "nodes")
-
-    signed = written(_signatures(docs, id_col, text_col, shingle_words, signer), "signatures")
-    # A rare shingle is in few documents, so its window is small.
-    members = F.count("*").over(Window.partitionBy("signature"))
-    buckets = written(
-        signed.where("not frequent").withColumn("members", members).where("members > 1")
-        .drop("members")
-        .unionByName(signed.where("frequent"))
-        .join(nodes.select("id", "node", *_PARITY).distinct(), "id")
-        .select("signature", "node", "n", *_PARITY).distinct(), "buckets")
+    steps.drop("sets")
+
+    signed = steps.write(_signatures(docs, id_col, text_col, shingle_words, signer), "signatures")
+    # Most signatures stand once. They go before the others get more columns.
+    several = signed.groupBy("signature").agg(F.count("*").alias("m")).where("m > 1").select("signature")
+    candidates = steps.write(signed.join(several, "signature", "left_semi").select("signature", "id", "n"),
+                             "candidates")
+    steps.drop("signatures")
+    buckets = steps.write(candidates.join(nodes.select("id", "node", *_PARITY).distinct(), "id")
+                          .select("signature", "node", "n", *_PARITY).distinct(), "buckets")
+    steps.drop("candidates")
     labels = _linked(buckets, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
-                     shingle_words, percent, written)
+                     shingle_words, percent, steps)
     return (nodes.join(labels, "node", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "node").alias("component_id")))
