@@ -23,6 +23,7 @@ from skyledger.sources import raw as rawsrc
 from skyledger.session import new_work_dir
 from skyledger.sources.feeds import landed_before, newest_run, only_run, read_table, without_run
 from skyledger.streaming import launches as launches_stream
+from skyledger.streaming import star as star_stream
 
 
 def _star(spark: SparkSession, data_dir: str) -> starplan.Star:
@@ -388,6 +389,13 @@ def stream_raw_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return launches_stream.read_parsed_responses(spark, paths)
 
 
+def stream_load_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each launch landed and could enter the star, kept current from all landing tables."""
+    paths = _stream_paths(spark, "stream-star")
+    star_stream.run_star(spark, data_dir, paths)
+    return star_stream.launch_readiness(spark, paths)
+
+
 # --- further jobs of our own ------------------------------------------------
 
 def fetch_page_retries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,8 @@ def normalize_launches(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
                        "fetch_id", "fetched_at")
 
 
-def normalize_rockets(feed: DataFrame) -> DataFrame:
-    return feed.select(*ROCKET_COLUMNS, "fetch_id", "fetched_at")
+def normalize_rockets(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return feed.select(*ROCKET_COLUMNS, *extra, "fetch_id", "fetched_at")
 
 
 def normalize_payloads(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -59,8 +59,8 @@ def normalize_payloads(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
                        "fetch_id", "fetched_at")
 
 
-def normalize_launchpads(feed: DataFrame) -> DataFrame:
-    return feed.select(*LAUNCHPAD_COLUMNS, "fetch_id", "fetched_at")
+def normalize_launchpads(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return feed.select(*LAUNCHPAD_COLUMNS, *extra, "fetch_id", "fetched_at")
 
 
 # ---------------------------------------------------------------------------
@@ -117,15 +117,16 @@ def parse_payload_responses(raw: DataFrame, extra: tuple[str, ...] = ()) -> Data
                        *PAYLOAD_COLUMNS, *extra)
 
 
-def parse_rocket_responses(raw: DataFrame) -> DataFrame:
+def parse_rocket_responses(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     recs = rawsrc.read_fields(rawsrc.records(raw, "rockets"), rawsrc.ROCKET_FIELDS)
-    return recs.select("response_id", "fetch_id", "fetched_at", "record_index", *ROCKET_COLUMNS)
+    return recs.select("response_id", "fetch_id", "fetched_at", "record_index", *ROCKET_COLUMNS,
+                       *extra)
 
 
-def parse_launchpad_responses(raw: DataFrame) -> DataFrame:
+def parse_launchpad_responses(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     recs = rawsrc.read_fields(rawsrc.records(raw, "launchpads"), rawsrc.LAUNCHPAD_FIELDS)
     return recs.select("response_id", "fetch_id", "fetched_at", "record_index",
-                       *LAUNCHPAD_COLUMNS)
+                       *LAUNCHPAD_COLUMNS, *extra)
 
 
 # ---------------------------------------------------------------------------
@@ -147,15 +148,17 @@ def payload_deliveries(spark: SparkSession, data_dir: str,
     return feed.unionByName(pages.drop("response_id", "record_index"))
 
 
-def rocket_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = normalize_rockets(read_table(spark, data_dir, "rocket_feed"))
-    pages = parse_rocket_responses(read_table(spark, data_dir, "raw_responses"))
+def rocket_deliveries(spark: SparkSession, data_dir: str,
+                      extra: tuple[str, ...] = ()) -> DataFrame:
+    feed = normalize_rockets(read_table(spark, data_dir, "rocket_feed"), extra)
+    pages = parse_rocket_responses(read_table(spark, data_dir, "raw_responses"), extra)
     return feed.unionByName(pages.drop("response_id", "record_index"))
 
 
-def launchpad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = normalize_launchpads(read_table(spark, data_dir, "launchpad_feed"))
-    pages = parse_launchpad_responses(read_table(spark, data_dir, "raw_responses"))
+def launchpad_deliveries(spark: SparkSession, data_dir: str,
+                         extra: tuple[str, ...] = ()) -> DataFrame:
+    feed = normalize_launchpads(read_table(spark, data_dir, "launchpad_feed"), extra)
+    pages = parse_launchpad_responses(read_table(spark, data_dir, "raw_responses"), extra)
     return feed.unionByName(pages.drop("response_id", "record_index"))
 
 

@@ -33,12 +33,20 @@ class Landing:
     keep: Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class LandedTables:
+    """Landing tables given as DataFrames, such as the rows of one micro-batch."""
+    tables: dict[str, DataFrame]
+
+
 def table_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str | Landing, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | Landing | LandedTables, table: str) -> DataFrame:
     """Read one landing table by name with its declared schema."""
+    if isinstance(data_dir, LandedTables):
+        return data_dir.tables[table]
     if isinstance(data_dir, Landing):
         rows = read_table(spark, data_dir.folder, table)
         collections = {feed: F.lit(name) for name, feed in COLLECTION_FEEDS.items()}
