@@ -10,12 +10,12 @@ windows that fit there are compared word by word.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,65 +37,100 @@ def words(text: bytes) -> list[bytes]:
 
 
 class WindowIndex:
-    """The windows of a block of items, each filed under one of its shingles."""
+    """The distinct windows of a block of items, each filed under one of its shingles.
+
+    ``words`` holds the words of all items by number. A window is a stretch of it.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], window_words: int):
         self.items = [name for name, _ in items]
         self.vocabulary: dict[bytes, int] = {}
-        self.windows: dict[tuple[int, ...], set[int]] = defaultdict(set)
-        for number, (_, text) in enumerate(items):
-            ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)]
-            for start in range(max(1, len(ids) - window_words + 1) if ids else 0):
-                self.windows[tuple(ids[start:start + window_words])].add(number)
-        self.sizes = sorted({min(len(w), SHINGLE_WORDS) for w in self.windows})
-        self.filed: dict[int, list[tuple[int, tuple[int, ...]]]] = {}
+        numbers = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)],
+                            np.uint32) for _, text in items]
+        self.words = np.concatenate([np.zeros(0, np.uint32), *numbers])
+        lengths = np.array([*map(len, numbers)], np.int64)
+        sizes = np.minimum(lengths, window_words)
+        counts = np.where(lengths > 0, lengths - sizes + 1, 0)
+        owners = np.repeat(np.arange(len(items)), counts)
+        starts = np.arange(len(owners)) + np.repeat(
+            np.cumsum(lengths) - lengths - (np.cumsum(counts) - counts), counts)
+
+        # Equal windows of several items are one, with all these items.
+        self.starts, self.lengths, self.owners = [np.zeros(0, np.int64)] * 3
+        ends = np.zeros(0, np.int64)
+        for size in np.unique(sizes[owners]).tolist():
+            same = np.flatnonzero(sizes[owners] == size)
+            rows = np.ascontiguousarray(sliding_window_view(self.words, size)[starts[same]])
+            _, first, which = np.unique(rows.view(f"V{rows.itemsize * size}").ravel(),
+                                        return_index=True, return_inverse=True)
+            ends = np.append(ends, len(self.owners) + np.cumsum(np.bincount(which)))
+            self.owners = np.append(self.owners, owners[same][np.argsort(which, kind="stable")])
+            self.starts = np.append(self.starts, starts[same][first])
+            self.lengths = np.append(self.lengths, np.full(len(first), size))
+        self.owned = np.append(0, ends)
+        self.shingle_sizes = np.unique(np.minimum(self.lengths, SHINGLE_WORDS)).tolist()
         self.keys = np.unique(np.concatenate(
-            [np.zeros(0, np.uint64), *(self._shingles(w) for w in self.windows)]))
-
-    def _shingles(self, window: tuple[int, ...]) -> np.ndarray:
-        return shingle_hashes(np.array(window, np.uint64), min(len(window), SHINGLE_WORDS))
-
-    def file_by_rarity(self, counts: dict[int, int]) -> None:
-        """Choose each window's shingle: the rarest, and the first of equal ones."""
-        filed = defaultdict(list)
-        for window in self.windows:
-            keys = self._shingles(window).tolist()
-            offset = min(range(len(keys)), key=lambda i: counts.get(keys[i], 0))
-            filed[keys[offset]].append((offset, window))
-        self.filed = dict(filed)
-        self.keys = np.array(sorted(filed), np.uint64)
+            [np.zeros(0, np.uint64), *(keys.ravel() for _, keys in self._shingles())]))
+
+    def _shingles(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Windows of each length, and a row with the shingles of each window."""
+        for length in np.unique(self.lengths).tolist():
+            windows = np.flatnonzero(self.lengths == length)
+            size = min(length, SHINGLE_WORDS)
+            yield windows, sliding_window_view(shingle_hashes(self.words, size),
+                                               length - size + 1)[self.starts[windows]]
+
+    def file_by_rarity(self, counts: np.ndarray) -> None:
+        """Choose each window's shingle: the rarest, and the first of equal ones.
+
+        ``counts`` says how often the documents hold each of ``keys``.
+        """
+        chosen = np.zeros(len(self.starts), np.uint64)
+        offsets = np.zeros(len(self.starts), np.int64)
+        for windows, keys in self._shingles():
+            offsets[windows] = counts[np.searchsorted(self.keys, keys)].argmin(axis=1)
+            chosen[windows] = keys[np.arange(len(keys)), offsets[windows]]
+        self.filed = np.argsort(chosen, kind="stable")
+        self.offsets = offsets
+        self.keys, firsts = np.unique(chosen[self.filed], return_index=True)
+        self.bounds = np.append(firsts, len(chosen))
 
     def word_ids(self, text: bytes) -> np.ndarray:
         """Numbers of the document's words; 0 for words that no item has."""
         found = words(text)
-        return np.fromiter(map(self.vocabulary.get, found, repeat(0)), np.uint64, len(found))
+        return np.fromiter(map(self.vocabulary.get, found, repeat(0)), np.uint32, len(found))
 
-    def hits(self, ids: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Places and keys of the document's shingles that are in ``keys``."""
+    def hits(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the document has shingles that are in ``keys``, and their places there."""
+        places, slots = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         known = ids != 0
-        for size in self.sizes:
+        for size in self.shingle_sizes:
             count = max(0, len(ids) - size + 1)
             whole = known[:count].copy()
             for i in range(1, size):
                 whole &= known[i:i + count]
-            places = np.flatnonzero(whole)
-            keys = shingle_hashes(ids, size, places)
-            slots = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            for i in np.flatnonzero(self.keys[slots] == keys).tolist():
-                yield int(places[i]), int(keys[i])
+            at = np.flatnonzero(whole)
+            keys = shingle_hashes(ids, size, at)
+            slot = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            found = self.keys[slot] == keys
+            places.append(at[found])
+            slots.append(slot[found])
+        return np.concatenate(places), np.concatenate(slots)
 
     def search(self, text: bytes) -> tuple[int, list[tuple[int, int]], set[int]]:
         """Word count, word spans of the occurring windows, and their items."""
         ids = self.word_ids(text)
         spans, items = set(), set()
         if ids.any():
-            for at, key in self.hits(ids):
-                for offset, window in self.filed.get(key, ()):
-                    start, stop = at - offset, at - offset + len(window)
+            for at, slot in zip(*(found.tolist() for found in self.hits(ids))):
+                for window in self.filed[self.bounds[slot]:self.bounds[slot + 1]].tolist():
+                    length, first = int(self.lengths[window]), int(self.starts[window])
+                    start = at - int(self.offsets[window])
+                    stop = start + length
                     if start >= 0 and stop <= len(ids) and (start, stop) not in spans \
-                            and tuple(ids[start:stop].tolist()) == window:
+                            and np.array_equal(ids[start:stop], self.words[first:first + length]):
                         spans.add((start, stop))
-                        items |= self.windows[window]
+                        items.update(self.owners[self.owned[window]:self.owned[window + 1]].tolist())
         return len(ids), _merged(sorted(spans)), items
 
 
@@ -105,7 +140,7 @@ def shingle_hashes(ids: np.ndarray, size: int, places: np.ndarray | None = None)
         places = np.arange(max(0, len(ids) - size + 1))
     total = np.full(len(places), size, np.uint64)
     for i in range(size):
-        total += mix(ids[places + i]) * _STEPS[i]
+        total += mix(ids[places + i].astype(np.uint64)) * _STEPS[i]
     return mix(total)
 
 
@@ -135,26 +170,26 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str,
         yield block
 
 
-def _shingle_counts(docs: DataFrame, index: WindowIndex, text_col: str) -> dict[int, int]:
+def _shingle_counts(docs: DataFrame, index: WindowIndex, text_col: str) -> np.ndarray:
     """How often the documents hold each shingle of the block's windows."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, int] = defaultdict(int)
+        index: WindowIndex = shared.value
+        counts = np.zeros(len(index.keys), np.int64)
         for part in slices(batches, 0):
             for text in utf8_texts(part.column(0)):
-                ids = shared.value.word_ids(text)
+                ids = index.word_ids(text)
                 if ids.any():
-                    for _, key in shared.value.hits(ids):
-                        counts[key] += 1
-        # Spark's long is signed.
-        keys = np.fromiter(counts, np.uint64, len(counts)).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys), pa.array(list(counts.values()), pa.int64())], ["shingle", "n"])
+                    np.add.at(counts, index.hits(ids)[1], 1)
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["shingle", "n"])
 
-    rows = (docs.select(text_col).mapInArrow(run, "shingle long, n long")
-            .groupBy("shingle").agg(F.sum("n").alias("n")).collect())
-    return {row.shingle & (2**64 - 1): row.n for row in rows}
+    found = (docs.select(text_col).mapInArrow(run, "shingle long, n long")
+             .groupBy("shingle").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(len(index.keys), np.int64)
+    counts[found["shingle"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -173,9 +208,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     The items are the stated query set: they go to the tasks in blocks of
     ``block_bytes``, and each block passes over all documents, which don't
-    move. With more than one block, the findings per document are joined by
-    id, so ids must then be unique.
+    move. The findings of several blocks are joined by id and text, so rows
+    may share an id or have none.
     """
+    id_name, id_col = id_col, "_key"
+    docs = docs.select(F.struct(F.col(id_name).alias("id"), F.xxhash64(text_col).alias("text")).alias(id_col),
+                       text_col)
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = (f"`{id_col}` {id_type}, n_words long, "
               "spans array<struct<start: long, stop: long>>, items array<string>")
@@ -204,7 +242,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         index.file_by_rarity(_shingle_counts(docs, index, text_col))
         part = search(context.broadcast(index))
         found = part if found is None else _joined(found, part, id_col)
-    return search(context.broadcast(WindowIndex([], window_words))) if found is None else found
+    if found is None:
+        found = search(context.broadcast(WindowIndex([], window_words)))
+    return found.select(F.col(f"{id_col}.id").alias(id_name), "n_words", "spans", "items")
 
 
 def _joined(left: DataFrame, right: DataFrame, id_col: str) -> DataFrame:
@@ -218,7 +258,8 @@ def _joined(left: DataFrame, right: DataFrame, id_col: str) -> DataFrame:
                 F.element_at(done, -1)["start"].alias("start"),
                 F.greatest(F.element_at(done, -1)["stop"], span["stop"]).alias("stop")))))
         .otherwise(F.concat(done, F.array(span))))
-    other = right.select(F.col(id_col).alias("other_id"), F.col("spans").alias("other_spans"),
+    # Rows with the same key have the same findings.
+    other = right.dropDuplicates([id_col]).select(F.col(id_col).alias("other_id"), F.col("spans").alias("other_spans"),
                          F.col("items").alias("other_items"))
     return left.join(other, F.col(id_col).eqNullSafe(F.col("other_id"))).select(
         id_col, "n_words", merged.alias("spans"),

@@ -87,6 +87,18 @@ def test_contamination_equals_brute_force(spark, block_bytes):
         assert {w for span in row.spans for w in range(span.start, span.stop)} == hit
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 10])
+def test_contamination_keeps_rows_that_share_an_id(spark, block_bytes):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "d e f"), (None, "a b c"), (None, "x"), (None, None)]
+    benchmark = spark.createDataFrame([("p", "a b c"), ("q", "d e f"), ("r", "A, B, C!")],
+                                      "item_id string, text string")
+    found = contamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark,
+                                     block_bytes=block_bytes).collect()
+    assert sorted((str(r.doc_id), r.n_words, r["items"]) for r in found) == sorted(
+        [("1", 3, ["p", "r"]), ("1", 3, ["p", "r"]), ("1", 3, ["q"]), ("None", 3, ["p", "r"]),
+         ("None", 1, []), ("None", 0, [])])
+
+
 def test_similar_groups_equal_brute_force(spark):
     rng = random.Random(7)
     texts = []
