@@ -149,6 +149,14 @@ def test_export_reads_back_and_keeps_order(spark, small_dir, scratch):
     assert back == [tuple(r) for r in run.results["launches_per_year"].collect()]
 
 
+def test_ordered_results_are_put_together_after_they_are_kept(spark, small_dir):
+    run = pipeline.run_reports(spark, build_star(spark, small_dir))
+    for name in pipeline.ORDERED_REPORTS & run.results.keys():
+        plan = run.results[name]._jdf.queryExecution().executedPlan().toString()
+        assert "Coalesce 1" in plan.split("InMemoryRelation")[0]
+        assert "Coalesce 1" not in plan.split("InMemoryRelation")[1]
+
+
 def test_export_refuses_colliding_names(spark, small_dir, scratch, monkeypatch):
     catalog = OrderedDict(reports.CATALOG)
     catalog["top_rockets"] = ("Yearly launches and successes", reports.top_rockets)
