@@ -105,22 +105,39 @@ def yearly_report_restatements(spark: SparkSession, landing: str | Landing) -> D
 LONG_TEXT = 64
 
 
+def _distinct_values(rows: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """One row with the number of distinct known values of each column, as ``<name>_distinct``.
+
+    All columns' values are put below each other and grouped as short texts, so
+    no row holds more than one of them.
+    """
+    values = []
+    for number, (name, kind) in enumerate(columns):
+        value = F.col(name)
+        if kind == "string":
+            value = F.when(F.length(name) > LONG_TEXT, F.concat(F.lit("\0"), F.sha2(name, 256))).otherwise(value)
+        elif kind == "double":
+            value = value + F.lit(0.0)  # minus zero is zero
+        values.append(F.struct(F.lit(number).alias("number"), value.cast("string").alias("value")))
+    found = rows.select(F.inline(F.array(*values))).where("value is not null").distinct()
+    return found.agg(*[F.count_if(F.col("number") == number).alias(f"{name}_distinct")
+                       for number, (name, _) in enumerate(columns)])
+
+
 def profile_star(star: Star) -> DataFrame:
     """Nulls, exact distinct values, and least and greatest value of every star column.
 
-    Each table is read once: Spark counts all its columns' distinct values in
-    one aggregation.
+    Distinct values are counted apart from the rest: grouped together with it,
+    Spark would sort a copy of every row for each column.
     """
     parts = []
     for table, columns in model.STAR_TABLES.items():
         measures = [F.count(F.lit(1)).alias("rows")]
-        for name, kind in columns:
-            value = F.col(name)
-            if kind == "string":
-                value = F.when(F.length(name) > LONG_TEXT, F.concat(F.lit("\0"), F.sha2(name, 256))).otherwise(value)
-            measures += [F.count(name).alias(f"{name}_known"), F.count_distinct(value).alias(f"{name}_distinct"),
+        for name, _ in columns:
+            measures += [F.count(name).alias(f"{name}_known"),
                          F.min(name).alias(f"{name}_min"), F.max(name).alias(f"{name}_max")]
-        row = star.table(table).agg(*measures)
+        rows = star.table(table)
+        row = rows.agg(*measures).crossJoin(_distinct_values(rows, columns))
         profiles = []
         for name, kind in columns:
             ends = [F.col(f"{name}_{end}") for end in ("min", "max")]

@@ -11,9 +11,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger import jobs
+from skyledger import jobs, model
 from skyledger.plans import audits, merges, pipeline, warehouse
-from skyledger.plans.star import build_star
+from skyledger.plans.star import Star, build_star
 from skyledger.sources.feeds import only_run, without_run
 from tests.builders import T0, delivered, raw_page, write_landing
 
@@ -138,6 +138,13 @@ def test_profile_of_every_column(spark, landing):
     assert profile["DimPayload", "mass_kg"] == (1, 1, 0, None, None, None, None)
 
 
+def test_profile_sorts_no_rows(spark):
+    tables = [spark.createDataFrame([[None] * len(model.STAR_TABLES[t])], model.ddl(model.STAR_TABLES[t]))
+              for t in ("FactLaunch", "DimRocket", "DimPayload", "DimLaunchpad")]
+    profile = audits.profile_star(Star(*tables))
+    assert "Sort [" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
 def test_field_inventory_opens_nested_objects(spark, scratch):
     deep = {"e": {"f": {"g": {"h": {"i": {"j": 1}}}}}}
     body = [{"id": "r1", "name": None, "a": {"b": 1, "c": None}, "a_b": "x", "list": [{"k": 1}], "empty": {}},
