@@ -6,6 +6,8 @@ import pytest
 
 from skyledger import jobs
 from skyledger.operators.normalize import flatten
+from skyledger.sources import raw as rawsrc
+from skyledger.sources.feeds import read_table
 from tests.builders import raw_page, write_landing
 
 # Made-up registry pages for the test, including deliberately broken ones.
@@ -83,3 +85,11 @@ def test_flatten_launch_feed_columns(spark, data_root):
     assert [c for c in df.columns if c.startswith("fairings")] == \
         ["fairings_reusable", "fairings_recovery_attempt", "fairings_recovered"]
     assert df.count() == spark.read.parquet(f"{data_root}/sf0.001/launch_feed.parquet").count()
+
+
+def test_bodies_are_parsed_once(spark, raw_dir, capsys):
+    pages = read_table(spark, raw_dir, "raw_responses")
+    # Only a body that is no array is read again, to tell why.
+    for rows, array_reads in ((rawsrc.records(pages), 1), (rawsrc.quarantine(pages), 1)):
+        rows.explain()
+        assert capsys.readouterr().out.count("from_json(ArrayType(ArrayType(VariantType") == array_reads
