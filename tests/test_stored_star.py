@@ -189,3 +189,17 @@ def test_snapshot_diff_and_run_jobs_on_landed_data(spark, small_dir):
         t: (r.rows_inserted, r.rows_updated) for t, r in run.items() if r.rows_inserted + r.rows_updated}
     diff = jobs.star_snapshot_diff(spark, small_dir).collect()
     assert {r.table_name: r.rows_added + r.rows_changed + r.rows_unchanged for r in diff} == counts
+
+
+def test_large_bucket_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 20_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100KB")
+    try:
+        state = warehouse.write_buckets(rows, scratch, "Kept", 1, [0], 1)
+    finally:
+        spark.conf.set(setting, before)
+    back = warehouse.read_files(spark, scratch, "Kept", "id string", {"Kept": state})
+    assert state.row_count == 20_000 and len(back.inputFiles()) > 1
+    assert back.exceptAll(rows).isEmpty()
