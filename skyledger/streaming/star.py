@@ -109,14 +109,15 @@ def merge_batch(spark: SparkSession, landed: LandedTables, root: str, batch: int
     rows = {table: delivered(spark, landed, ("landed_at",)).withColumnsRenamed(
                 {"fetched_at": "_fetched_at", "fetch_id": "_fetch_id"})
             for table, delivered in DELIVERED.items()}
+    # Kept with those that have no id, so that pages are parsed once for both.
+    cached = [r.persist() for r in rows.values()]
     # Records without an id have no place in the star.
     unusable = [r.where("id is null").select(
                     F.lit(None).cast("bigint").alias("response_id"), F.col("_fetch_id").alias("fetch_id"),
                     F.lit(model.STAR_SOURCES[table]).alias("endpoint"),
                     F.lit(None).cast("int").alias("record_index"), F.lit("bad_record").alias("reason"))
                 for table, r in rows.items()]
-    cached = [r.where("id is not null").persist() for r in rows.values()]
-    rows = dict(zip(rows, cached))
+    rows = {table: r.where("id is not null") for table, r in rows.items()}
     try:
         dimensions = list(model.FACT_REFERENCES.values())
         for table in dimensions:
