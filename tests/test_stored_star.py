@@ -177,6 +177,13 @@ def test_reports_read_only_the_columns_they_need(spark, small_dir):
                              for c in ("details", "name:", "payloads"))
 
 
+def test_reports_sort_payloads_instead_of_copying_them_to_all(spark, small_dir):
+    report = jobs.payload_mass_by_year(spark, small_dir)
+    assert report.count() > 0
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_snapshot_diff_and_run_jobs_on_landed_data(spark, small_dir):
     run = {r.table_name: r for r in jobs.load_newest_run(spark, small_dir).collect()}
     counts = {r.table_name: r.row_count for r in jobs.load_star(spark, small_dir).collect()}
