@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 
@@ -26,6 +27,7 @@ from skyledger.llm import (
     token_files,
     word_tokens,
 )
+from skyledger.session import checkpoint_root
 
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ,
                                       reason="TOKENIZER_DIR is not set")
@@ -223,6 +225,27 @@ def test_markov_states_part_on_few_documents(spark):
     assert low < 0.1 and high > 0.9
 
 
+def test_markov_training_leaves_only_word_counts(spark):
+    def stored():
+        root = checkpoint_root(spark).removeprefix("file:")
+        return set(glob.glob(f"{root}/skyledger/markov-*/*"))
+
+    before = stored()
+    markov.train(documents(spark, ["one two two", "three", None]), states=2)
+    assert [os.path.basename(path) for path in stored() - before] == ["counts"]
+
+
+def test_markov_step_in_single_precision_counts_the_same():
+    rng = np.random.default_rng(17)
+    model = markov.HiddenMarkov.guess(rng.uniform(1, 9, 50), 3)
+    ids, active, text_of = markov._side_by_side([rng.integers(50, size=n) for n in (1, 400, 1, 9000, 30)])
+    assert sorted(np.bincount(text_of).tolist()) == [1, 1, 30, 400, 9000] and active[0] == 5
+    for exact, single in zip(model.expected(ids, active), model.single().expected(ids, active)):
+        assert single.dtype == np.float64
+        assert np.allclose(exact, single, rtol=1e-4)
+    assert np.isclose(model.expected(ids, active)[2].sum(), len(ids))
+
+
 def test_neighbours_reach_most_true_ones(spark):
     rng = np.random.default_rng(15)
     vectors = (rng.normal(size=(20, 16))[rng.integers(20, size=600)] + 0.3 * rng.normal(size=(600, 16))).tolist()
