@@ -225,6 +225,19 @@ def test_markov_states_part_on_few_documents(spark):
     assert low < 0.1 and high > 0.9
 
 
+@needs_tokenizers
+def test_plain_words_share_the_encoding_of_their_letters():
+    tokenizer = word_tokens.WordTokenizer(word_tokens.definition())
+    words = ["tree", "Tree,", "TREE!!", "(tree)", "don't.", "É.", "É.", "x—.", "ª.", "a_b", "Σας", "ŉ,", "a\x01b",
+             "<|endoftext|>.", "`a`", "12.", "..."]
+    texts = [*words, " ".join(words)]
+    library = tokenizer._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    tokenizer._tokenizer = None
+    assert tokenizer.encode(["tree Tree, TREE!! É."])  # needs no encoding of whole words
+    found = word_tokens.WordTokenizer(word_tokens.definition()).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [encoding.ids for encoding in library]
+
+
 def test_markov_training_leaves_only_word_counts(spark):
     def stored():
         root = checkpoint_root(spark).removeprefix("file:")
