@@ -8,6 +8,7 @@ from __future__ import annotations
 import glob
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -238,6 +239,18 @@ def test_plain_words_share_the_encoding_of_their_letters():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [encoding.ids for encoding in library]
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    rng = random.Random(18)
+    texts = [prose(rng, 2000, 10**6).encode() for _ in range(400)]
+    tracemalloc.start()
+    sets = similarity.shingle_sets(texts, 5)
+    kept, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most - kept < 2 * sum(map(len, texts))
+    for i in (0, 57, 399):
+        assert np.array_equal(sets[i], similarity.shingle_sets([texts[i]], 5)[0])
+
+
 def test_markov_training_leaves_only_word_counts(spark):
     def stored():
         root = checkpoint_root(spark).removeprefix("file:")
