@@ -261,15 +261,16 @@ def test_markov_training_leaves_only_word_counts(spark):
     assert [os.path.basename(path) for path in stored() - before] == ["counts"]
 
 
-def test_markov_step_in_single_precision_counts_the_same():
+def test_markov_step_counts_each_token_once():
     rng = np.random.default_rng(17)
     model = markov.HiddenMarkov.guess(rng.uniform(1, 9, 50), 3)
-    ids, active, text_of = markov._side_by_side([rng.integers(50, size=n) for n in (1, 400, 1, 9000, 30)])
-    assert sorted(np.bincount(text_of).tolist()) == [1, 1, 30, 400, 9000] and active[0] == 5
-    for exact, single in zip(model.expected(ids, active), model.single().expected(ids, active)):
-        assert single.dtype == np.float64
-        assert np.allclose(exact, single, rtol=1e-4)
-    assert np.isclose(model.expected(ids, active)[2].sum(), len(ids))
+    texts = [rng.integers(50, size=n) for n in (1, 400, 1, 9000, 30)]
+    ids, active, text_of = markov._side_by_side(texts)
+    assert all(np.array_equal(ids[text_of == i], text) for i, text in enumerate(texts))
+    together = model.expected(ids, active)
+    apart = [model.expected(text, [1] * len(text)) for text in texts]
+    assert all(np.allclose(both, sum(parts)) for both, parts in zip(together, zip(*apart)))
+    assert np.allclose(together[2].sum(axis=1), np.bincount(ids, minlength=50))
 
 
 def test_neighbours_reach_most_true_ones(spark):
